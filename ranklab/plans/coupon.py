@@ -289,3 +289,148 @@ FROM clean WHERE date_received IS NOT NULL GROUP BY date_received"""
 LABEL_DISTRIBUTION_SQL = (_WITH_CLEAN + ", feats AS (SELECT row_id," + _ROW_FEATURES_SELECT
                           + "FROM clean) SELECT label, count(*) AS rows FROM feats "
                           "WHERE label <> -1 GROUP BY label")
+
+
+# ------------------------------------------------------- encodings of the training set
+
+TRAINING_SPLIT_SEED = 42
+
+INTEGER_TYPES = {"tinyint": "TINYINT", "smallint": "SMALLINT", "int": "INT", "bigint": "BIGINT"}
+
+
+def narrow_integer_type(lo, hi) -> str:
+    """Smallest integer type whose range strictly contains [lo, hi]; all-NULL gives TINYINT."""
+    if lo is None or hi is None:
+        return "TINYINT"
+    for name, bound in (("TINYINT", 2 ** 7), ("SMALLINT", 2 ** 15), ("INT", 2 ** 31)):
+        if -bound < lo and hi < bound - 1:
+            return name
+    return "BIGINT"
+
+
+def narrow_types_of(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Cast every integer column to its narrowest type; one aggregate finds all ranges."""
+    ints = [f.name for f in df.schema.fields
+            if f.dataType.simpleString() in INTEGER_TYPES]
+    row = df.agg(*[F.min(c).alias(f"lo_{i}") for i, c in enumerate(ints)],
+                 *[F.max(c).alias(f"hi_{i}") for i, c in enumerate(ints)]).first() if ints else None
+    chosen = {}
+    for f in df.schema.fields:
+        if f.name in ints:
+            i = ints.index(f.name)
+            chosen[f.name] = narrow_integer_type(row[f"lo_{i}"], row[f"hi_{i}"])
+        else:
+            chosen[f.name] = f.dataType.simpleString().upper()
+    narrowed = df.select(*[F.col(c).cast(t.lower() if t != "INT" else "int").alias(c)
+                           if c in ints else F.col(c) for c, t in chosen.items()])
+    return narrowed, chosen
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Exact 20% of each label's training-set rows to test, chosen by a seeded hash."""
+    from ranklab.operators import splits
+
+    ts = coupon_training_set(spark, root).select("row_id", "label")
+    return splits.stratified_split(ts, "row_id", "label", 0.2, TRAINING_SPLIT_SEED)
+
+
+def label_encode(spark: SparkSession, root: str) -> DataFrame:
+    """User, merchant and coupon ids as codes 0..n-1 in ascending order (NULL last)."""
+    from ranklab.operators import encoders
+
+    ts = coupon_training_set(spark, root).select("row_id", "user_id", "merchant_id", "coupon_id")
+    out = encoders.label_encode(ts, "user_id", "user_code")
+    out = encoders.label_encode(out, "merchant_id", "merchant_code")
+    out = encoders.label_encode(out, "coupon_id", "coupon_code")
+    return out.select("row_id", "user_code", "merchant_code", "coupon_code")
+
+
+def one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """Seven 0/1 weekday columns per row; a missing weekday gives all zeros."""
+    from ranklab.operators import encoders
+
+    feats = coupon_row_features(spark, root)
+    return feats.select("row_id", *[c.alias(n) for n, c in
+                                    encoders.one_hot(F.col("weekday"), range(1, 8),
+                                                     "weekday").items()])
+
+
+def narrow_types(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen type per training-set column; the narrowed table is written beside it."""
+    narrowed, chosen = narrow_types_of(coupon_training_set(spark, root))
+    narrowed.write.mode("overwrite").parquet(work_path(spark, "coupon_training_set_narrow"))
+    return spark.createDataFrame(list(chosen.items()), "column_name string, type_name string")
+
+
+def user_recency_profile(spark: SparkSession, root: str, cut: dt.date = CUT) -> DataFrame:
+    """Per user at the cut: recency of the last use and discount and distance of coupons."""
+    hist = with_row_features(history_rows(clean_log(spark, root), cut))
+    has_coupon = F.col("coupon_id").isNotNull()
+    used = has_coupon & F.col("date_used").isNotNull()
+    dist = F.when(has_coupon, F.col("distance"))
+    return hist.groupBy("user_id").agg(
+        F.datediff(F.lit(cut), F.max(F.when(has_coupon, F.col("date_used")))).cast("int")
+        .alias("days_since_last_use"),
+        F.coalesce(F.max_by(F.col("date_used").isNotNull().cast("int"),
+                            F.when(F.col("date_received").isNotNull(),
+                                   F.struct(F.col("date_received"), F.col("row_id")))),
+                   F.lit(0)).cast("int").alias("latest_coupon_used"),
+        F.avg(F.when(has_coupon, F.col("discount_rate_value"))).alias("mean_rate_received"),
+        F.avg(F.when(used, F.col("discount_rate_value"))).alias("mean_rate_used"),
+        F.min(dist).cast("int").alias("min_distance_received"),
+        F.max(dist).cast("int").alias("max_distance_received"),
+        F.avg(dist.cast("double")).alias("mean_distance_received"))
+
+
+_TRAINING_SET_CTE = "WITH ts AS (" + COUPON_TRAINING_SET_SQL + ")"
+
+LABEL_ENCODE_SQL = _TRAINING_SET_CTE + """
+SELECT row_id,
+  CAST(dense_rank() OVER (ORDER BY user_id NULLS LAST) - 1 AS INTEGER) AS user_code,
+  CAST(dense_rank() OVER (ORDER BY merchant_id NULLS LAST) - 1 AS INTEGER) AS merchant_code,
+  CAST(dense_rank() OVER (ORDER BY coupon_id NULLS LAST) - 1 AS INTEGER) AS coupon_code
+FROM ts"""
+
+ONE_HOT_SQL = ("WITH rf AS (" + COUPON_ROW_FEATURES_SQL + ")\nSELECT row_id, "
+               + ", ".join(f"CASE WHEN weekday = {k} THEN 1 ELSE 0 END AS weekday_{k}"
+                           for k in range(1, 8)) + " FROM rf")
+
+_INTEGER_TRAINING_COLUMNS = ["row_id", "user_id", "merchant_id", "coupon_id", "distance",
+                             "discount_type", "weekday", "day", "weekday_type", "label",
+                             "u_coupon_count", "u_buy_count", "u_buy_with_coupon",
+                             "u_merchant_count", "m_coupon_count", "m_sale_count",
+                             "m_sale_with_coupon", "um_count", "um_buy_count", "um_coupon_count",
+                             "um_buy_with_coupon"]
+_DOUBLE_TRAINING_COLUMNS = [c for c in ["discount_rate_value", "discount_threshold",
+                                        "discount_reduction"] + profiles.PROFILE_COLUMNS
+                            if c not in _INTEGER_TRAINING_COLUMNS]
+
+NARROW_TYPES_SQL = _TRAINING_SET_CTE + ",\nr AS (" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(min({c}) AS BIGINT) AS lo, CAST(max({c}) AS BIGINT) AS hi "
+    "FROM ts" for c in _INTEGER_TRAINING_COLUMNS) + """)
+SELECT column_name,
+  CASE WHEN lo IS NULL THEN 'TINYINT'
+       WHEN lo > -128 AND hi < 127 THEN 'TINYINT'
+       WHEN lo > -32768 AND hi < 32767 THEN 'SMALLINT'
+       WHEN lo > -2147483648 AND hi < 2147483647 THEN 'INT' ELSE 'BIGINT' END AS type_name
+FROM r
+UNION ALL
+SELECT unnest([""" + ", ".join(f"'{c}'" for c in _DOUBLE_TRAINING_COLUMNS) + """]), 'DOUBLE'"""
+
+USER_RECENCY_PROFILE_SQL = ("WITH rf AS (" + COUPON_ROW_FEATURES_SQL + "),\n"
+                            + "c AS (" + CLEAN_COUPON_LOG_SQL + "),\n" + f"""
+h AS (SELECT c.*, rf.discount_rate_value FROM c JOIN rf USING (row_id)
+      WHERE {_HISTORY_WHERE})
+SELECT user_id,
+  CAST(DATE '2016-05-16' - max(date_used) FILTER (WHERE coupon_id IS NOT NULL) AS INTEGER)
+    AS days_since_last_use,
+  CAST(coalesce(arg_max(CASE WHEN date_used IS NOT NULL THEN 1 ELSE 0 END,
+                        (date_received, row_id)) FILTER (WHERE date_received IS NOT NULL), 0)
+       AS INTEGER) AS latest_coupon_used,
+  avg(discount_rate_value) FILTER (WHERE coupon_id IS NOT NULL) AS mean_rate_received,
+  avg(discount_rate_value) FILTER (WHERE coupon_id IS NOT NULL AND date_used IS NOT NULL)
+    AS mean_rate_used,
+  CAST(min(distance) FILTER (WHERE coupon_id IS NOT NULL) AS INTEGER) AS min_distance_received,
+  CAST(max(distance) FILTER (WHERE coupon_id IS NOT NULL) AS INTEGER) AS max_distance_received,
+  avg(CAST(distance AS DOUBLE)) FILTER (WHERE coupon_id IS NOT NULL) AS mean_distance_received
+FROM h GROUP BY user_id""")
