@@ -1,0 +1,247 @@
+"""Distributed training of factorization-plus-network models on field-encoded rows.
+
+MLlib has no DeepFM, so training is a Spark job per epoch (iterative
+parameter mixing, McDonald, Hall and Mann, 2010):
+
+1. the current weights are broadcast;
+2. every partition runs Adam mini-batch updates over its own rows in one
+   vectorised NumPy pass inside ``mapInArrow`` and emits its new weights
+   times its example count;
+3. a Spark aggregate adds them up per weight and divides by the total count.
+
+Rows are sharded by a hash of their key and sorted inside each shard, and
+every random draw is seeded by (seed, epoch, shard), so runs repeat.  The
+weights (feature embeddings and a small network) must fit in a broadcast;
+the training rows never leave the executors.
+
+Inputs are field-encoded rows: ``feat_index`` (one global feature id per
+field) and ``feat_value`` (the value that scales that feature's vector).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+@dataclass
+class FactorizationNetwork:
+    """Linear + pairwise factorization + MLP over field embeddings, binary output.
+
+    ``head='projected'`` concatenates first-order terms, second-order terms
+    and the last hidden layer and applies a learned projection;
+    ``head='additive'`` adds their sums and a one-unit output layer.
+    ``use_fm`` / ``use_deep`` switch the parts off for ablations.
+    """
+
+    feature_dim: int
+    field_count: int
+    embedding: int = 8
+    hidden: tuple[int, ...] = (32, 32)
+    head: str = "projected"
+    use_fm: bool = True
+    use_deep: bool = True
+    dropout: float = 0.5
+    l2: float = 1e-4
+    learning_rate: float = 1e-3
+    batch_size: int = 256
+    seed: int = 7
+    names: list[str] = field(default_factory=list)
+
+    def init(self) -> dict[str, np.ndarray]:
+        rng = np.random.default_rng(self.seed)
+        k, f = self.embedding, self.field_count
+        p = {"w": np.zeros(self.feature_dim), "v": rng.normal(0, 0.01, (self.feature_dim, k)),
+             "b": np.zeros(1)}
+        width = f * k
+        for i, h in enumerate(self.hidden):
+            p[f"W{i}"] = rng.normal(0, np.sqrt(2.0 / (width + h)), (width, h))
+            p[f"c{i}"] = np.zeros(h)
+            width = h
+        concat = (f + k if self.use_fm else 0) + (width if self.use_deep else 0)
+        out = concat if self.head == "projected" else width
+        p["P"] = rng.normal(0, np.sqrt(2.0 / (out + 1)), out)
+        return p
+
+    # ------------------------------------------------------------ forward / backward
+
+    def _forward(self, p, idx, val, rng=None):
+        e = p["v"][idx] * val[..., None]                   # (B, F, K)
+        first = p["w"][idx] * val                          # (B, F)
+        s = e.sum(axis=1)
+        second = 0.5 * (s * s - (e * e).sum(axis=1))        # (B, K)
+        acts, masks = [e.reshape(len(idx), -1)], []
+        h = acts[0]
+        for i in range(len(self.hidden)):
+            if rng is not None and self.dropout > 0:
+                m = (rng.random(h.shape) >= self.dropout) / (1 - self.dropout)
+                h = h * m
+            else:
+                m = None
+            masks.append(m)
+            h = np.maximum(h @ p[f"W{i}"] + p[f"c{i}"], 0.0)
+            acts.append(h)
+        parts = []
+        if self.head == "projected":
+            if self.use_fm:
+                parts += [first, second]
+            if self.use_deep:
+                parts.append(h)
+            concat = np.concatenate(parts, axis=1)
+            logit = concat @ p["P"] + p["b"][0]
+        else:
+            concat = None
+            logit = p["b"][0] + np.zeros(len(idx))
+            if self.use_fm:
+                logit = logit + first.sum(axis=1) + second.sum(axis=1)
+            if self.use_deep:
+                logit = logit + h @ p["P"]
+        return logit, (e, first, second, s, acts, masks, concat)
+
+    def predict(self, p, idx, val):
+        logit, _ = self._forward(p, idx, val)
+        return 1.0 / (1.0 + np.exp(-logit))
+
+    def gradients(self, p, idx, val, y, rng):
+        logit, (e, first, second, s, acts, masks, concat) = self._forward(p, idx, val, rng)
+        prob = 1.0 / (1.0 + np.exp(-logit))
+        n = len(y)
+        d = (prob - y) / n
+        g = {k: np.zeros_like(v) for k, v in p.items()}
+        g["b"][0] = d.sum()
+        kf = self.field_count + self.embedding
+        if self.head == "projected":
+            g["P"] = concat.T @ d + 2 * self.l2 * p["P"]
+            dc = d[:, None] * p["P"][None, :]
+            d_first = dc[:, :self.field_count] if self.use_fm else None
+            d_second = dc[:, self.field_count:kf] if self.use_fm else None
+            d_h = dc[:, kf:] if self.use_fm else dc
+        else:
+            d_first = np.repeat(d[:, None], self.field_count, axis=1) if self.use_fm else None
+            d_second = np.repeat(d[:, None], self.embedding, axis=1) if self.use_fm else None
+            if self.use_deep:
+                g["P"] = acts[-1].T @ d + 2 * self.l2 * p["P"]
+                d_h = d[:, None] * p["P"][None, :]
+        de = np.zeros_like(e)
+        if self.use_fm:
+            np.add.at(g["w"], idx, d_first * val)
+            de += d_second[:, None, :] * (s[:, None, :] - e)
+        if self.use_deep:
+            dh = d_h
+            for i in reversed(range(len(self.hidden))):
+                dh = dh * (acts[i + 1] > 0)
+                inp = acts[i] if masks[i] is None else acts[i] * masks[i]
+                g[f"W{i}"] = inp.T @ dh + 2 * self.l2 * p[f"W{i}"]
+                g[f"c{i}"] = dh.sum(axis=0)
+                dh = dh @ p[f"W{i}"].T
+                if masks[i] is not None:
+                    dh = dh * masks[i]
+            de += dh.reshape(e.shape)
+        np.add.at(g["v"], idx, de * val[..., None])
+        loss = float(-np.mean(y * np.log(prob + 1e-12) + (1 - y) * np.log(1 - prob + 1e-12)))
+        return loss, g
+
+
+def _arrays(batch, n_fields):
+    idx = np.asarray(batch.column("feat_index").flatten().to_numpy(zero_copy_only=False),
+                     dtype=np.int64).reshape(-1, n_fields)
+    val = np.asarray(batch.column("feat_value").flatten().to_numpy(zero_copy_only=False),
+                     dtype=np.float64).reshape(-1, n_fields)
+    return idx, val
+
+
+def _train_pass(model: FactorizationNetwork, params_bc, epoch: int):
+    def run(batches):
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        shard = TaskContext.get().partitionId()
+        rng = np.random.default_rng([model.seed, epoch, shard])
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        idx, val = _arrays(table, model.field_count)
+        y = np.asarray(table.column("label").to_numpy(zero_copy_only=False), dtype=np.float64)
+        p = {k: v.copy() for k, v in params_bc.value.items()}
+        m = {k: np.zeros_like(v) for k, v in p.items()}
+        s = {k: np.zeros_like(v) for k, v in p.items()}
+        order = rng.permutation(len(y))
+        step = 0
+        for start in range(0, len(y), model.batch_size):
+            rows = order[start:start + model.batch_size]
+            _, g = model.gradients(p, idx[rows], val[rows], y[rows], rng)
+            step += 1
+            for k in p:
+                m[k] = 0.9 * m[k] + 0.1 * g[k]
+                s[k] = 0.999 * s[k] + 0.001 * g[k] * g[k]
+                mh, sh = m[k] / (1 - 0.9 ** step), s[k] / (1 - 0.999 ** step)
+                p[k] -= model.learning_rate * mh / (np.sqrt(sh) + 1e-8)
+        n = float(len(y))
+        names, pos, vals = [], [], []
+        for k, v in p.items():
+            flat = v.ravel()
+            names.append(np.full(flat.size, k, dtype=object))
+            pos.append(np.arange(flat.size, dtype=np.int64))
+            vals.append(flat * n)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(names).tolist()), pa.array(np.concatenate(pos)),
+             pa.array(np.concatenate(vals)), pa.array(np.full(sum(a.size for a in pos), n))],
+            names=["name", "pos", "value", "n"])
+
+    return run
+
+
+def _score_pass(model: FactorizationNetwork, params_bc, key: str):
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            idx, val = _arrays(batch, model.field_count)
+            score = model.predict(params_bc.value, idx, val)
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(score)],
+                                             names=[key, "score"])
+
+    return run
+
+
+def shard(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Rows hash-sharded by key and sorted inside each shard, so passes repeat exactly."""
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, key).sortWithinPartitions(key)
+
+
+def train_epoch(model: FactorizationNetwork, rows: DataFrame, params: dict, epoch: int) -> dict:
+    """One round of local Adam passes, weights averaged by example count."""
+    spark = rows.sparkSession
+    bc = spark.sparkContext.broadcast(params)
+    schema = T.StructType([T.StructField("name", T.StringType()),
+                           T.StructField("pos", T.LongType()),
+                           T.StructField("value", T.DoubleType()),
+                           T.StructField("n", T.DoubleType())])
+    avg = rows.select("feat_index", "feat_value", "label") \
+        .mapInArrow(_train_pass(model, bc, epoch), schema) \
+        .groupBy("name", "pos").agg((F.sum("value") / F.sum("n")).alias("v"))
+    new = {k: v.copy() for k, v in params.items()}
+    frame = avg.toPandas()
+    bc.unpersist()
+    for name, grp in frame.groupby("name"):
+        flat = new[name].ravel()
+        flat[grp["pos"].to_numpy()] = grp["v"].to_numpy()
+        new[name] = flat.reshape(params[name].shape)
+    return new
+
+
+def score(model: FactorizationNetwork, rows: DataFrame, params: dict, key: str) -> DataFrame:
+    """(key, score) for every row, weights broadcast to the tasks."""
+    bc = rows.sparkSession.sparkContext.broadcast(params)
+    key_type = rows.schema[key].dataType
+    schema = T.StructType([T.StructField(key, key_type), T.StructField("score", T.DoubleType())])
+    return rows.select(key, "feat_index", "feat_value").mapInArrow(_score_pass(model, bc, key),
+                                                                   schema)

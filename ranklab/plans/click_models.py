@@ -1,0 +1,150 @@
+"""Cross-validated factorization-plus-network click models on policyholders.
+
+Each fold trains on the other folds with the distributed trainer, scores its
+own rows and the unlabelled rows, and is measured by normalised Gini.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ranklab.operators import metrics, networks, splits
+from ranklab.plans import click
+from ranklab.session import materialize, work_path
+
+FOLDS = 3
+EPOCHS = 8
+MAX_EPOCHS = 30
+REFIT_MAX_EPOCHS = 100
+VARIANTS = {"deepfm": (True, True), "fm": (True, False), "dnn": (False, True)}
+
+
+def prepared(spark: SparkSession, root: str):
+    """(encoded rows with fold, feature count, field count), rows sharded for training."""
+    enc = click.encoded_policyholders(spark, root).withColumn(
+        "feat_index", F.transform("feat_index", lambda x: F.coalesce(x, F.lit(0))))
+    folds = click.click_fold_assignment(spark, root).select("id", "fold")
+    rows = enc.join(folds, "id", "left").withColumn("label", F.col("target").cast("double"))
+    rows = materialize(networks.shard(rows, "id"), spark, "click_rows")
+    feat_dim = rows.agg(F.max(F.array_max("feat_index"))).first()[0] + 1
+    fields = len(rows.select("feat_index").first()[0])
+    return rows, feat_dim, fields
+
+
+def fit(model: networks.FactorizationNetwork, train: DataFrame, epochs: int) -> dict:
+    params = model.init()
+    for epoch in range(epochs):
+        params = networks.train_epoch(model, train, params, epoch)
+    return params
+
+
+def gini_of(scored: DataFrame) -> float | None:
+    row = metrics.normalized_gini(scored, label="label", score="score", tie_key="id").first()
+    return row["normalized_gini"]
+
+
+def cross_validate(rows: DataFrame, feat_dim: int, fields: int, use_fm: bool, use_deep: bool,
+                   epochs: int = EPOCHS) -> tuple[DataFrame, list[float]]:
+    """Out-of-fold scores for labelled ids, fold-mean scores for unlabelled ids, and fold Ginis."""
+    spark = rows.sparkSession
+    labelled = rows.where(F.col("label").isNotNull())
+    unlabelled = rows.where(F.col("label").isNull())
+    oof, test_scores, ginis = [], [], []
+    for k in range(FOLDS):
+        model = networks.FactorizationNetwork(feat_dim, fields, embedding=8, hidden=(32, 32),
+                                              use_fm=use_fm, use_deep=use_deep, dropout=0.5,
+                                              seed=11 + k)
+        params = fit(model, labelled.where(F.col("fold") != k), epochs)
+        held = labelled.where(F.col("fold") == k)
+        scored = networks.score(model, held, params, "id").join(held.select("id", "label"), "id")
+        scored = materialize(scored, spark, "click_fold_scores")
+        ginis.append(gini_of(scored))
+        oof.append(scored.select("id", "score"))
+        test_scores.append(networks.score(model, unlabelled, params, "id"))
+    out_of_fold = oof[0].unionByName(oof[1]).unionByName(oof[2])
+    test = test_scores[0].unionByName(test_scores[1]).unionByName(test_scores[2]) \
+        .groupBy("id").agg(F.avg("score").alias("score"))
+    scores = out_of_fold.unionByName(test)
+    return scores, ginis
+
+
+def mean_std(values: list[float]) -> tuple[float, float]:
+    mean = sum(values) / len(values)
+    return mean, math.sqrt(sum((v - mean) ** 2 for v in values) / len(values))
+
+
+# ---------------------------------------------------------------- registered jobs
+
+
+def click_deepfm_cv(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-fold and fold-averaged click scores; fold Ginis and a submission written beside."""
+    rows, feat_dim, fields = prepared(spark, root)
+    scores, ginis = cross_validate(rows, feat_dim, fields, True, True)
+    out = materialize(scores.join(rows.select("id", "target"), "id")
+                      .select("id", "target", "score"), spark, "click_deepfm_scores")
+    path = work_path(spark, "click_deepfm_cv")
+    mean, std = mean_std(ginis)
+    spark.createDataFrame([(str(k), g) for k, g in enumerate(ginis)] + [("mean", mean),
+                                                                        ("std", std)],
+                          "fold string, gini double").write.json(f"{path}/gini")
+    out.where(F.col("target").isNull()).select(
+        "id", F.format_string("%.5f", F.round("score", 5)).alias("target")) \
+        .write.option("header", True).csv(f"{path}/submission")
+    return out
+
+
+def click_model_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """Fold Ginis with mean and population deviation for full, FM-only and network-only models."""
+    rows, feat_dim, fields = prepared(spark, root)
+    records = []
+    for name, (use_fm, use_deep) in VARIANTS.items():
+        _, ginis = cross_validate(rows, feat_dim, fields, use_fm, use_deep)
+        mean, std = mean_std(ginis)
+        records += [(name, str(k), g) for k, g in enumerate(ginis)]
+        records += [(name, "mean", mean), (name, "std", std)]
+    return spark.createDataFrame(records, "model string, fold string, gini double")
+
+
+def _worsening(history: list[float], run: int = 5) -> bool:
+    """More than ``run`` epochs and each of the last ``run`` values below the one before."""
+    if len(history) <= run:
+        return False
+    tail = history[-(run + 1):]
+    return all(tail[i + 1] < tail[i] for i in range(run))
+
+
+def fit_with_early_stopping(spark: SparkSession, root: str) -> DataFrame:
+    """Per-epoch train and validation Gini, early stop, then a refit on both sets."""
+    rows, feat_dim, fields = prepared(spark, root)
+    labelled = splits.random_split(rows.where(F.col("label").isNotNull()), ["id"], 0.2, 42)
+    labelled = materialize(labelled, spark, "click_early_stop_rows")
+    train, valid = labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test")
+
+    def metric(model, params, part):
+        scored = networks.score(model, part, params, "id").join(part.select("id", "label"), "id")
+        return gini_of(scored)
+
+    model = networks.FactorizationNetwork(feat_dim, fields, embedding=8, hidden=(32, 32), seed=5)
+    params, records, train_hist, valid_hist = model.init(), [], [], []
+    for epoch in range(MAX_EPOCHS):
+        params = networks.train_epoch(model, train, params, epoch)
+        train_hist.append(metric(model, params, train))
+        valid_hist.append(metric(model, params, valid))
+        records.append(("fit", epoch, train_hist[-1], valid_hist[-1]))
+        if _worsening(valid_hist):
+            break
+    best = max(range(len(valid_hist)), key=lambda i: valid_hist[i])
+    target = train_hist[best]
+    both = labelled
+    params = model.init()
+    for epoch in range(REFIT_MAX_EPOCHS):
+        params = networks.train_epoch(model, both, params, epoch)
+        value = metric(model, params, both)
+        records.append(("refit", epoch, value, None))
+        if value >= target - 0.001:
+            break
+    return spark.createDataFrame(records, "phase string, epoch int, train_metric double, "
+                                          "valid_metric double")

@@ -1,0 +1,35 @@
+import numpy as np
+import pytest
+
+from ranklab.operators.networks import FactorizationNetwork
+
+
+@pytest.mark.parametrize("head,use_fm,use_deep", [("projected", True, True), ("projected", True, False),
+                                                  ("projected", False, True), ("additive", True, True)])
+def test_gradients_match_finite_differences(head, use_fm, use_deep):
+    model = FactorizationNetwork(feature_dim=12, field_count=3, embedding=4, hidden=(5, 3), head=head,
+                                 use_fm=use_fm, use_deep=use_deep, dropout=0.0, l2=0.01, seed=3)
+    p = model.init()
+    rng = np.random.default_rng(0)
+    idx = rng.integers(0, 12, (6, 3))
+    val = rng.normal(1, 0.3, (6, 3))
+    y = rng.integers(0, 2, 6).astype(float)
+
+    def loss(params):
+        prob = model.predict(params, idx, val)
+        used = [k for k in params if (k == "P" and (use_deep or head == "projected"))
+                or (k.startswith("W") and use_deep)]
+        reg = model.l2 * sum((params[k] ** 2).sum() for k in used)
+        return -np.mean(y * np.log(prob) + (1 - y) * np.log(1 - prob)) + reg
+
+    _, g = model.gradients(p, idx, val, y, None)
+    for name in p:
+        flat = p[name].ravel()
+        for i in range(0, flat.size, max(1, flat.size // 7)):
+            old = flat[i]
+            flat[i] = old + 1e-6
+            up = loss(p)
+            flat[i] = old - 1e-6
+            down = loss(p)
+            flat[i] = old
+            assert g[name].ravel()[i] == pytest.approx((up - down) / 2e-6, rel=1e-3, abs=1e-6), name
