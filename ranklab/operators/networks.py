@@ -1,25 +1,42 @@
-"""Distributed training of factorization-plus-network models on field-encoded rows.
+"""Distributed training of small neural networks on Spark rows.
 
-MLlib has no DeepFM, so training is a Spark job per epoch (iterative
-parameter mixing, McDonald, Hall and Mann, 2010):
+MLlib has no factorization-plus-network, cross, multi-task or two-tower model,
+so training is one Spark job per epoch (iterative parameter mixing, McDonald,
+Hall and Mann, 2010):
 
 1. the current weights are broadcast;
-2. every partition runs Adam mini-batch updates over its own rows in one
-   vectorised NumPy pass inside ``mapInArrow`` and emits its new weights
-   times its example count;
-3. a Spark aggregate adds them up per weight and divides by the total count.
-
-Rows are sharded by a hash of their key and sorted inside each shard, and
-every random draw is seeded by (seed, epoch, shard), so runs repeat.  The
-weights (feature embeddings and a small network) must fit in a broadcast;
-the training rows never leave the executors.
-
-Inputs are field-encoded rows: ``feat_index`` (one global feature id per
-field) and ``feat_value`` (the value that scales that feature's vector).
+2. every shard runs Adam mini-batch updates over its own rows in one
+   vectorised NumPy pass inside ``mapInArrow`` and emits the weight entries it
+   changed, times its example count;
+3. a Spark aggregate adds the changes up per weight entry; the driver divides
+   by the total example count and applies them.
+
+Rows are hash-sharded by their key, sorted inside each shard and cached for
+the epochs of one fit; every random draw is seeded by (seed, epoch, shard), so
+runs repeat.  The number of shards follows the row count (``rows_per_shard``),
+so a shard's arrays stay bounded however large the table grows, and a small
+table trains in one shard, which is plain sequential Adam.  Only the weights
+travel to the driver; the training rows never leave the executors.
+
+Each network is a small class with hand-written gradients (checked against
+finite differences in the tests):
+
+* ``FactorizationNetwork``: linear + pairwise factorization + MLP over field
+  embeddings scaled by feature values, with a projected or additive head.
+* ``WideDeepNetwork``: a linear logit plus an MLP logit over the same dense row.
+* ``DeepCrossNetwork``: cross layers beside a dense / batch-norm / dense tower.
+* ``MultiTaskNetwork``: one shared layer and a two-class softmax head per task,
+  each row's loss masked to its own task.
+* ``DenseClassifier``: ReLU hidden layers and a softmax output.
+
+A network names the columns it reads (``inputs``), turns an Arrow table into
+NumPy arrays (``arrays``), returns loss, gradients and updated statistics for a
+batch (``gradients``) and predicts output columns (``predict``).
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,11 +44,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ROWS_PER_SHARD = 50_000
+COUNT_ENTRY = "__rows__"
+LOSS_ENTRY = "__loss__"
+
+
+# ------------------------------------------------------------------ small helpers
+
+
+def sigmoid(z):
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
+
+
+def log_loss(prob, y):
+    return float(-np.mean(y * np.log(prob + 1e-12) + (1 - y) * np.log(1 - prob + 1e-12)))
+
+
+def glorot(rng, fan_in: int, fan_out: int, shape=None):
+    return rng.normal(0, math.sqrt(2.0 / (fan_in + fan_out)), shape or (fan_in, fan_out))
+
+
+def list_column(table, name: str, width: int | None = None, dtype=np.float64) -> np.ndarray:
+    """A fixed-length list column as a (rows, width) array."""
+    col = table.column(name).combine_chunks()
+    flat = np.asarray(col.flatten().to_numpy(zero_copy_only=False), dtype=dtype)
+    width = width or (len(flat) // max(1, len(col)))
+    return flat.reshape(len(col), width)
+
+
+def scalar_column(table, name: str, dtype=np.float64) -> np.ndarray:
+    return np.asarray(table.column(name).to_numpy(zero_copy_only=False), dtype=dtype)
+
+
+def take(batch: dict, rows) -> dict:
+    return {k: v[rows] for k, v in batch.items()}
+
+
+def relu_stack(p, x, prefix: str, layers: int, act=None, drop=0.0, rng=None):
+    """Dense layers ``{prefix}W{i}``, ``{prefix}c{i}`` with ReLU (or ``act``); returns cache."""
+    acts, masks = [x], []
+    h = x
+    for i in range(layers):
+        m = None
+        if rng is not None and drop > 0:
+            m = (rng.random(h.shape) >= drop) / (1 - drop)
+            h = h * m
+        masks.append(m)
+        z = h @ p[f"{prefix}W{i}"] + p[f"{prefix}c{i}"]
+        h = np.tanh(z) if act == "tanh" else np.maximum(z, 0.0)
+        acts.append(h)
+    return h, (acts, masks)
+
+
+def relu_stack_back(p, g, dh, cache, prefix: str, layers: int, l2: float, act=None):
+    acts, masks = cache
+    for i in reversed(range(layers)):
+        dh = dh * (1 - acts[i + 1] ** 2) if act == "tanh" else dh * (acts[i + 1] > 0)
+        inp = acts[i] if masks[i] is None else acts[i] * masks[i]
+        g[f"{prefix}W{i}"] = inp.T @ dh + 2 * l2 * p[f"{prefix}W{i}"]
+        g[f"{prefix}c{i}"] = dh.sum(axis=0)
+        dh = dh @ p[f"{prefix}W{i}"].T
+        if masks[i] is not None:
+            dh = dh * masks[i]
+    return dh
+
+
+# ------------------------------------------------------------- factorization model
+
 
 @dataclass
 class FactorizationNetwork:
     """Linear + pairwise factorization + MLP over field embeddings, binary output.
 
+    Rows carry ``feat_index`` (one global feature id per field) and
+    ``feat_value`` (the value that scales that feature's vector).
     ``head='projected'`` concatenates first-order terms, second-order terms
     and the last hidden layer and applies a learned projection;
     ``head='additive'`` adds their sums and a one-unit output layer.
@@ -47,10 +133,10 @@ class FactorizationNetwork:
     use_deep: bool = True
     dropout: float = 0.5
     l2: float = 1e-4
-    learning_rate: float = 1e-3
-    batch_size: int = 256
     seed: int = 7
-    names: list[str] = field(default_factory=list)
+    label: str = "label"
+    inputs: tuple[str, ...] = ("feat_index", "feat_value")
+    outputs: tuple[str, ...] = ("score",)
 
     def init(self) -> dict[str, np.ndarray]:
         rng = np.random.default_rng(self.seed)
@@ -59,38 +145,30 @@ class FactorizationNetwork:
              "b": np.zeros(1)}
         width = f * k
         for i, h in enumerate(self.hidden):
-            p[f"W{i}"] = rng.normal(0, np.sqrt(2.0 / (width + h)), (width, h))
+            p[f"W{i}"] = glorot(rng, width, h)
             p[f"c{i}"] = np.zeros(h)
             width = h
         concat = (f + k if self.use_fm else 0) + (width if self.use_deep else 0)
         out = concat if self.head == "projected" else width
-        p["P"] = rng.normal(0, np.sqrt(2.0 / (out + 1)), out)
+        p["P"] = glorot(rng, out, 1, (out,))
         return p
 
-    # ------------------------------------------------------------ forward / backward
+    def arrays(self, table) -> dict:
+        out = {"idx": list_column(table, "feat_index", self.field_count, np.int64),
+               "val": list_column(table, "feat_value", self.field_count)}
+        if self.label in table.column_names:
+            out["y"] = scalar_column(table, self.label)
+        return out
 
     def _forward(self, p, idx, val, rng=None):
         e = p["v"][idx] * val[..., None]                   # (B, F, K)
         first = p["w"][idx] * val                          # (B, F)
         s = e.sum(axis=1)
         second = 0.5 * (s * s - (e * e).sum(axis=1))        # (B, K)
-        acts, masks = [e.reshape(len(idx), -1)], []
-        h = acts[0]
-        for i in range(len(self.hidden)):
-            if rng is not None and self.dropout > 0:
-                m = (rng.random(h.shape) >= self.dropout) / (1 - self.dropout)
-                h = h * m
-            else:
-                m = None
-            masks.append(m)
-            h = np.maximum(h @ p[f"W{i}"] + p[f"c{i}"], 0.0)
-            acts.append(h)
-        parts = []
+        h, cache = relu_stack(p, e.reshape(len(idx), -1), "", len(self.hidden),
+                              drop=self.dropout, rng=rng)
         if self.head == "projected":
-            if self.use_fm:
-                parts += [first, second]
-            if self.use_deep:
-                parts.append(h)
+            parts = ([first, second] if self.use_fm else []) + ([h] if self.use_deep else [])
             concat = np.concatenate(parts, axis=1)
             logit = concat @ p["P"] + p["b"][0]
         else:
@@ -100,20 +178,21 @@ class FactorizationNetwork:
                 logit = logit + first.sum(axis=1) + second.sum(axis=1)
             if self.use_deep:
                 logit = logit + h @ p["P"]
-        return logit, (e, first, second, s, acts, masks, concat)
+        return logit, (e, s, cache, concat)
 
-    def predict(self, p, idx, val):
-        logit, _ = self._forward(p, idx, val)
-        return 1.0 / (1.0 + np.exp(-logit))
+    def predict(self, p, batch) -> dict:
+        logit, _ = self._forward(p, batch["idx"], batch["val"])
+        return {"score": sigmoid(logit)}
 
-    def gradients(self, p, idx, val, y, rng):
-        logit, (e, first, second, s, acts, masks, concat) = self._forward(p, idx, val, rng)
-        prob = 1.0 / (1.0 + np.exp(-logit))
-        n = len(y)
-        d = (prob - y) / n
+    def gradients(self, p, batch, rng):
+        idx, val, y = batch["idx"], batch["val"], batch["y"]
+        logit, (e, s, cache, concat) = self._forward(p, idx, val, rng)
+        prob = sigmoid(logit)
+        d = (prob - y) / len(y)
         g = {k: np.zeros_like(v) for k, v in p.items()}
         g["b"][0] = d.sum()
         kf = self.field_count + self.embedding
+        d_h = None
         if self.head == "projected":
             g["P"] = concat.T @ d + 2 * self.l2 * p["P"]
             dc = d[:, None] * p["P"][None, :]
@@ -124,124 +203,437 @@ class FactorizationNetwork:
             d_first = np.repeat(d[:, None], self.field_count, axis=1) if self.use_fm else None
             d_second = np.repeat(d[:, None], self.embedding, axis=1) if self.use_fm else None
             if self.use_deep:
-                g["P"] = acts[-1].T @ d + 2 * self.l2 * p["P"]
+                g["P"] = cache[0][-1].T @ d + 2 * self.l2 * p["P"]
                 d_h = d[:, None] * p["P"][None, :]
         de = np.zeros_like(e)
         if self.use_fm:
             np.add.at(g["w"], idx, d_first * val)
             de += d_second[:, None, :] * (s[:, None, :] - e)
         if self.use_deep:
-            dh = d_h
-            for i in reversed(range(len(self.hidden))):
-                dh = dh * (acts[i + 1] > 0)
-                inp = acts[i] if masks[i] is None else acts[i] * masks[i]
-                g[f"W{i}"] = inp.T @ dh + 2 * self.l2 * p[f"W{i}"]
-                g[f"c{i}"] = dh.sum(axis=0)
-                dh = dh @ p[f"W{i}"].T
-                if masks[i] is not None:
-                    dh = dh * masks[i]
-            de += dh.reshape(e.shape)
+            de += relu_stack_back(p, g, d_h, cache, "", len(self.hidden), self.l2).reshape(e.shape)
         np.add.at(g["v"], idx, de * val[..., None])
-        loss = float(-np.mean(y * np.log(prob + 1e-12) + (1 - y) * np.log(1 - prob + 1e-12)))
-        return loss, g
+        return log_loss(prob, y), g, {}
+
+
+# ------------------------------------------------------------------ dense models
+
 
+@dataclass
+class WideDeepNetwork:
+    """Logit = linear part over the row + ReLU MLP logit over the same row."""
+
+    width: int
+    hidden: tuple[int, ...] = (100, 75, 50, 25)
+    l2: float = 1e-5
+    seed: int = 7
+    features: str = "features"
+    label: str = "label"
+    outputs: tuple[str, ...] = ("probability",)
+
+    @property
+    def inputs(self):
+        return (self.features,)
+
+    def init(self):
+        rng = np.random.default_rng(self.seed)
+        p = {"w": np.zeros(self.width), "b": np.zeros(1)}
+        width = self.width
+        for i, h in enumerate(self.hidden):
+            p[f"W{i}"], p[f"c{i}"] = glorot(rng, width, h), np.zeros(h)
+            width = h
+        p["P"] = glorot(rng, width, 1, (width,))
+        return p
 
-def _arrays(batch, n_fields):
-    idx = np.asarray(batch.column("feat_index").flatten().to_numpy(zero_copy_only=False),
-                     dtype=np.int64).reshape(-1, n_fields)
-    val = np.asarray(batch.column("feat_value").flatten().to_numpy(zero_copy_only=False),
-                     dtype=np.float64).reshape(-1, n_fields)
-    return idx, val
+    def arrays(self, table):
+        out = {"x": list_column(table, self.features, self.width)}
+        if self.label in table.column_names:
+            out["y"] = scalar_column(table, self.label)
+        return out
 
+    def _logit(self, p, x):
+        h, cache = relu_stack(p, x, "", len(self.hidden))
+        return x @ p["w"] + h @ p["P"] + p["b"][0], cache
+
+    def predict(self, p, batch):
+        return {"probability": sigmoid(self._logit(p, batch["x"])[0])}
+
+    def gradients(self, p, batch, rng):
+        x, y = batch["x"], batch["y"]
+        logit, cache = self._logit(p, x)
+        prob = sigmoid(logit)
+        d = (prob - y) / len(y)
+        g = {"w": x.T @ d, "b": np.array([d.sum()]),
+             "P": cache[0][-1].T @ d + 2 * self.l2 * p["P"]}
+        relu_stack_back(p, g, d[:, None] * p["P"][None, :], cache, "", len(self.hidden), self.l2)
+        return log_loss(prob, y), g, {}
+
+
+@dataclass
+class DeepCrossNetwork:
+    """Cross layers x_{l+1} = x0 (x_l . w_l) + b_l + x_l beside dense -> batch norm -> dense.
+
+    The last cross layer and the last dense layer are concatenated into one
+    sigmoid output.  Batch-norm statistics are moving averages (momentum 0.99)
+    kept with the weights and averaged over shards like them.
+    """
+
+    width: int
+    cross_layers: int = 2
+    first: int = 50
+    second: int = 40
+    momentum: float = 0.99
+    eps: float = 1e-3
+    seed: int = 7
+    features: str = "features"
+    label: str = "label"
+    outputs: tuple[str, ...] = ("probability",)
+
+    @property
+    def inputs(self):
+        return (self.features,)
+
+    def init(self):
+        rng = np.random.default_rng(self.seed)
+        d = self.width
+        p = {}
+        for i in range(self.cross_layers):
+            p[f"xw{i}"] = rng.normal(0, 1.0 / math.sqrt(d), d)
+            p[f"xb{i}"] = np.zeros(d)
+        p["W0"], p["c0"] = glorot(rng, d, self.first), np.zeros(self.first)
+        p["gamma"], p["beta"] = np.ones(self.first), np.zeros(self.first)
+        p["mean"], p["var"] = np.zeros(self.first), np.ones(self.first)
+        p["W1"], p["c1"] = glorot(rng, self.first, self.second), np.zeros(self.second)
+        p["P"] = glorot(rng, d + self.second, 1, (d + self.second,))
+        p["b"] = np.zeros(1)
+        return p
+
+    arrays = WideDeepNetwork.arrays
+
+    def _forward(self, p, x, train):
+        xs = [x]
+        for i in range(self.cross_layers):
+            xl = xs[-1]
+            xs.append(x * (xl @ p[f"xw{i}"])[:, None] + p[f"xb{i}"] + xl)
+        h0 = np.maximum(x @ p["W0"] + p["c0"], 0.0)
+        if train:
+            mu, var = h0.mean(axis=0), h0.var(axis=0)
+        else:
+            mu, var = p["mean"], p["var"]
+        inv = 1.0 / np.sqrt(var + self.eps)
+        xhat = (h0 - mu) * inv
+        bn = p["gamma"] * xhat + p["beta"]
+        h1 = np.maximum(bn @ p["W1"] + p["c1"], 0.0)
+        cat = np.concatenate([xs[-1], h1], axis=1)
+        logit = cat @ p["P"] + p["b"][0]
+        return logit, (xs, h0, mu, var, inv, xhat, bn, h1, cat)
+
+    def predict(self, p, batch):
+        return {"probability": sigmoid(self._forward(p, batch["x"], False)[0])}
+
+    def gradients(self, p, batch, rng):
+        x, y = batch["x"], batch["y"]
+        logit, (xs, h0, mu, var, inv, xhat, bn, h1, cat) = self._forward(p, x, True)
+        prob = sigmoid(logit)
+        n = len(y)
+        d = (prob - y) / n
+        g = {"P": cat.T @ d, "b": np.array([d.sum()])}
+        dcat = d[:, None] * p["P"][None, :]
+        dxl, dh1 = dcat[:, :self.width], dcat[:, self.width:]
+        dx0 = np.zeros_like(x)
+        for i in reversed(range(self.cross_layers)):
+            xl = xs[i]
+            sdot = xl @ p[f"xw{i}"]
+            ds = (dxl * x).sum(axis=1)
+            g[f"xw{i}"] = xl.T @ ds
+            g[f"xb{i}"] = dxl.sum(axis=0)
+            dx0 += dxl * sdot[:, None]
+            dxl = dxl + ds[:, None] * p[f"xw{i}"][None, :]
+        dx0 += dxl
+        dz1 = dh1 * (h1 > 0)
+        g["W1"], g["c1"] = bn.T @ dz1, dz1.sum(axis=0)
+        dbn = dz1 @ p["W1"].T
+        g["gamma"], g["beta"] = (dbn * xhat).sum(axis=0), dbn.sum(axis=0)
+        dxhat = dbn * p["gamma"]
+        dh0 = inv / n * (n * dxhat - dxhat.sum(axis=0) - xhat * (dxhat * xhat).sum(axis=0))
+        dz0 = dh0 * (h0 > 0)
+        g["W0"], g["c0"] = x.T @ dz0, dz0.sum(axis=0)
+        stats = {"mean": self.momentum * p["mean"] + (1 - self.momentum) * mu,
+                 "var": self.momentum * p["var"] + (1 - self.momentum) * var}
+        return log_loss(prob, y), g, stats
+
+
+@dataclass
+class MultiTaskNetwork:
+    """Shared hidden layer and one two-class softmax head per task.
+
+    A row belongs to one task (``task_id``) and its loss only reaches that
+    task's head and the shared layer; prediction scores every task.
+    """
+
+    width: int
+    tasks: tuple[str, ...]
+    hidden: int = 100
+    activation: str = "tanh"
+    l2: float = 1e-5
+    seed: int = 7
+    features: str = "features"
+    label: str = "label"
+
+    @property
+    def inputs(self):
+        return (self.features,)
+
+    @property
+    def outputs(self):
+        return tuple(f"p_{t}" for t in self.tasks)
+
+    def init(self):
+        rng = np.random.default_rng(self.seed)
+        p = {"W0": glorot(rng, self.width, self.hidden), "c0": np.zeros(self.hidden)}
+        for t in range(len(self.tasks)):
+            p[f"H{t}"], p[f"h{t}"] = glorot(rng, self.hidden, 2), np.zeros(2)
+        return p
+
+    def arrays(self, table):
+        out = {"x": list_column(table, self.features, self.width)}
+        if self.label in table.column_names:
+            out["y"] = scalar_column(table, self.label, np.int64)
+            out["task"] = scalar_column(table, "task_id", np.int64)
+        return out
+
+    def _heads(self, p, x):
+        h, cache = relu_stack(p, x, "", 1, act=self.activation)
+        probs = []
+        for t in range(len(self.tasks)):
+            z = h @ p[f"H{t}"] + p[f"h{t}"]
+            z = z - z.max(axis=1, keepdims=True)
+            ez = np.exp(z)
+            probs.append(ez / ez.sum(axis=1, keepdims=True))
+        return h, cache, probs
+
+    def predict(self, p, batch):
+        _, _, probs = self._heads(p, batch["x"])
+        return {f"p_{t}": probs[i][:, 1] for i, t in enumerate(self.tasks)}
+
+    def gradients(self, p, batch, rng):
+        x, y, task = batch["x"], batch["y"], batch["task"]
+        h, cache, probs = self._heads(p, x)
+        n = len(y)
+        g, dh, loss = {}, np.zeros_like(h), 0.0
+        for t in range(len(self.tasks)):
+            mask = (task == t).astype(np.float64)
+            onehot = np.eye(2)[y]
+            dz = (probs[t] - onehot) * mask[:, None] / n
+            loss -= float((np.log(probs[t][np.arange(n), y] + 1e-12) * mask).sum() / n)
+            g[f"H{t}"] = h.T @ dz + 2 * self.l2 * p[f"H{t}"]
+            g[f"h{t}"] = dz.sum(axis=0)
+            dh += dz @ p[f"H{t}"].T
+        relu_stack_back(p, g, dh, cache, "", 1, self.l2, act=self.activation)
+        return loss, g, {}
+
+
+@dataclass
+class DenseClassifier:
+    """ReLU hidden layers and a softmax output over ``classes`` classes."""
+
+    width: int
+    hidden: tuple[int, ...] = (10, 10)
+    classes: int = 2
+    l2: float = 1e-5
+    seed: int = 7
+    features: str = "features"
+    label: str = "label"
+    outputs: tuple[str, ...] = ("probability", "predicted")
+
+    @property
+    def inputs(self):
+        return (self.features,)
+
+    def init(self):
+        rng = np.random.default_rng(self.seed)
+        p, width = {}, self.width
+        for i, h in enumerate(self.hidden):
+            p[f"W{i}"], p[f"c{i}"] = glorot(rng, width, h), np.zeros(h)
+            width = h
+        p["O"], p["o"] = glorot(rng, width, self.classes), np.zeros(self.classes)
+        return p
+
+    def arrays(self, table):
+        out = {"x": list_column(table, self.features, self.width)}
+        if self.label in table.column_names:
+            out["y"] = scalar_column(table, self.label, np.int64)
+        return out
+
+    def _probs(self, p, x):
+        h, cache = relu_stack(p, x, "", len(self.hidden))
+        z = h @ p["O"] + p["o"]
+        z = z - z.max(axis=1, keepdims=True)
+        ez = np.exp(z)
+        return ez / ez.sum(axis=1, keepdims=True), cache
+
+    def predict(self, p, batch):
+        probs, _ = self._probs(p, batch["x"])
+        return {"probability": probs[:, 1], "predicted": probs.argmax(axis=1)}
+
+    def gradients(self, p, batch, rng):
+        x, y = batch["x"], batch["y"]
+        probs, cache = self._probs(p, x)
+        n = len(y)
+        dz = (probs - np.eye(self.classes)[y]) / n
+        g = {"O": cache[0][-1].T @ dz + 2 * self.l2 * p["O"], "o": dz.sum(axis=0)}
+        relu_stack_back(p, g, dz @ p["O"].T, cache, "", len(self.hidden), self.l2)
+        loss = float(-np.mean(np.log(probs[np.arange(n), y] + 1e-12)))
+        return loss, g, {}
+
+
+# -------------------------------------------------------------------- the trainer
+
+
+@dataclass
+class Adam:
+    """Adam settings; moments restart in every shard pass."""
+
+    learning_rate: float = 1e-3
+    beta1: float = 0.9
+    beta2: float = 0.999
+    eps: float = 1e-8
+
+
+@dataclass
+class Trainer:
+    """Epochs of sharded mini-batch Adam with weights averaged by example count."""
+
+    optimizer: Adam = field(default_factory=Adam)
+    batch_size: int = 256
+    seed: int = 7
+    rows_per_shard: int = ROWS_PER_SHARD
+    losses: list = field(default_factory=list)
+
+    def shard(self, rows: DataFrame, key: str | list[str]) -> DataFrame:
+        """Rows hash-sharded by key, sorted inside each shard, cached for the epochs of a fit."""
+        keys = [key] if isinstance(key, str) else list(key)
+        n = max(1, math.ceil(rows.count() / self.rows_per_shard))
+        return rows.repartition(n, *keys).sortWithinPartitions(*keys).persist()
+
+    def epoch(self, net, sharded: DataFrame, params: dict, epoch: int) -> dict:
+        spark = sharded.sparkSession
+        bc = spark.sparkContext.broadcast(params)
+        schema = T.StructType([T.StructField("name", T.StringType()),
+                               T.StructField("pos", T.LongType()),
+                               T.StructField("value", T.DoubleType())])
+        cols = list(dict.fromkeys([*net.inputs, net.label, *getattr(net, "extra_inputs", ())]))
+        if "task_id" in sharded.columns and "task_id" not in cols:
+            cols.append("task_id")
+        sums = sharded.select(*cols).mapInArrow(_train_pass(net, self, bc, epoch), schema) \
+            .groupBy("name", "pos").agg(F.sum("value").alias("value")).toPandas()
+        bc.unpersist()
+        total = float(sums.loc[sums["name"] == COUNT_ENTRY, "value"].sum())
+        new = {k: v.copy() for k, v in params.items()}
+        if total == 0:
+            return new
+        self.losses.append(float(sums.loc[sums["name"] == LOSS_ENTRY, "value"].sum()) / total)
+        for name, grp in sums[~sums["name"].isin([COUNT_ENTRY, LOSS_ENTRY])].groupby("name"):
+            flat = new[name].reshape(-1)
+            np.add.at(flat, grp["pos"].to_numpy(), grp["value"].to_numpy() / total)
+        return new
+
+    def fit(self, net, rows: DataFrame, key: str | list[str], epochs: int,
+            params: dict | None = None, after_epoch=None) -> dict:
+        """Trains ``epochs`` epochs; ``after_epoch(epoch, params)`` returning True stops early."""
+        sharded = self.shard(rows, key)
+        params = net.init() if params is None else params
+        try:
+            for e in range(epochs):
+                params = self.epoch(net, sharded, params, e)
+                if after_epoch is not None and after_epoch(e, params):
+                    break
+        finally:
+            sharded.unpersist()
+        return params
+
+
+def _train_pass(net, trainer: Trainer, params_bc, epoch: int):
+    opt = trainer.optimizer
 
-def _train_pass(model: FactorizationNetwork, params_bc, epoch: int):
     def run(batches):
         import pyarrow as pa
         from pyspark import TaskContext
 
-        shard = TaskContext.get().partitionId()
-        rng = np.random.default_rng([model.seed, epoch, shard])
         parts = [b for b in batches if b.num_rows]
         if not parts:
             return
-        table = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
-        idx, val = _arrays(table, model.field_count)
-        y = np.asarray(table.column("label").to_numpy(zero_copy_only=False), dtype=np.float64)
-        p = {k: v.copy() for k, v in params_bc.value.items()}
+        shard_id = TaskContext.get().partitionId()
+        rng = np.random.default_rng([trainer.seed, epoch, shard_id])
+        data = net.arrays(pa.Table.from_batches(parts))
+        n = len(data["y"])
+        start_params = params_bc.value
+        p = {k: v.copy() for k, v in start_params.items()}
         m = {k: np.zeros_like(v) for k, v in p.items()}
         s = {k: np.zeros_like(v) for k, v in p.items()}
-        order = rng.permutation(len(y))
-        step = 0
-        for start in range(0, len(y), model.batch_size):
-            rows = order[start:start + model.batch_size]
-            _, g = model.gradients(p, idx[rows], val[rows], y[rows], rng)
+        order = rng.permutation(n)
+        step, loss_sum = 0, 0.0
+        for start in range(0, n, trainer.batch_size):
+            rows = order[start:start + trainer.batch_size]
+            loss, g, stats = net.gradients(p, take(data, rows), rng)
+            loss_sum += loss * len(rows)
             step += 1
-            for k in p:
-                m[k] = 0.9 * m[k] + 0.1 * g[k]
-                s[k] = 0.999 * s[k] + 0.001 * g[k] * g[k]
-                mh, sh = m[k] / (1 - 0.9 ** step), s[k] / (1 - 0.999 ** step)
-                p[k] -= model.learning_rate * mh / (np.sqrt(sh) + 1e-8)
-        n = float(len(y))
-        names, pos, vals = [], [], []
+            c1, c2 = 1 - opt.beta1 ** step, 1 - opt.beta2 ** step
+            for k, gk in g.items():
+                m[k] = opt.beta1 * m[k] + (1 - opt.beta1) * gk
+                s[k] = opt.beta2 * s[k] + (1 - opt.beta2) * gk * gk
+                p[k] = p[k] - opt.learning_rate * (m[k] / c1) / (np.sqrt(s[k] / c2) + opt.eps)
+            for k, v in stats.items():
+                p[k] = v
+        names, pos, vals = [COUNT_ENTRY, LOSS_ENTRY], [np.array([0, 0])], [np.array([n, loss_sum])]
         for k, v in p.items():
-            flat = v.ravel()
-            names.append(np.full(flat.size, k, dtype=object))
-            pos.append(np.arange(flat.size, dtype=np.int64))
-            vals.append(flat * n)
+            delta = (v - start_params[k]).reshape(-1)
+            changed = np.flatnonzero(delta)
+            names += [k] * len(changed)
+            pos.append(changed)
+            vals.append(delta[changed] * n)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(names).tolist()), pa.array(np.concatenate(pos)),
-             pa.array(np.concatenate(vals)), pa.array(np.full(sum(a.size for a in pos), n))],
-            names=["name", "pos", "value", "n"])
+            [pa.array(names, pa.string()), pa.array(np.concatenate(pos).astype(np.int64)),
+             pa.array(np.concatenate(vals).astype(np.float64))], names=["name", "pos", "value"])
 
     return run
 
 
-def _score_pass(model: FactorizationNetwork, params_bc, key: str):
+def _score_pass(net, params_bc, keys: list[str]):
     def run(batches):
         import pyarrow as pa
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            idx, val = _arrays(batch, model.field_count)
-            score = model.predict(params_bc.value, idx, val)
-            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(score)],
-                                             names=[key, "score"])
+            table = pa.Table.from_batches([batch])
+            out = net.predict(params_bc.value, net.arrays(table))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(k) for k in keys] + [pa.array(out[c]) for c in net.outputs],
+                names=[*keys, *net.outputs])
 
     return run
 
 
-def shard(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Rows hash-sharded by key and sorted inside each shard, so passes repeat exactly."""
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n, key).sortWithinPartitions(key)
-
-
-def train_epoch(model: FactorizationNetwork, rows: DataFrame, params: dict, epoch: int) -> dict:
-    """One round of local Adam passes, weights averaged by example count."""
-    spark = rows.sparkSession
-    bc = spark.sparkContext.broadcast(params)
-    schema = T.StructType([T.StructField("name", T.StringType()),
-                           T.StructField("pos", T.LongType()),
-                           T.StructField("value", T.DoubleType()),
-                           T.StructField("n", T.DoubleType())])
-    avg = rows.select("feat_index", "feat_value", "label") \
-        .mapInArrow(_train_pass(model, bc, epoch), schema) \
-        .groupBy("name", "pos").agg((F.sum("value") / F.sum("n")).alias("v"))
-    new = {k: v.copy() for k, v in params.items()}
-    frame = avg.toPandas()
-    bc.unpersist()
-    for name, grp in frame.groupby("name"):
-        flat = new[name].ravel()
-        flat[grp["pos"].to_numpy()] = grp["v"].to_numpy()
-        new[name] = flat.reshape(params[name].shape)
-    return new
-
-
-def score(model: FactorizationNetwork, rows: DataFrame, params: dict, key: str) -> DataFrame:
-    """(key, score) for every row, weights broadcast to the tasks."""
+def score(net, rows: DataFrame, params: dict, key: str | list[str]) -> DataFrame:
+    """Key columns and the network's output columns for every row, weights broadcast."""
+    keys = [key] if isinstance(key, str) else list(key)
     bc = rows.sparkSession.sparkContext.broadcast(params)
-    key_type = rows.schema[key].dataType
-    schema = T.StructType([T.StructField(key, key_type), T.StructField("score", T.DoubleType())])
-    return rows.select(key, "feat_index", "feat_value").mapInArrow(_score_pass(model, bc, key),
-                                                                   schema)
+    fields = [rows.schema[k] for k in keys]
+    for c in net.outputs:
+        kind = T.LongType() if c == "predicted" else T.DoubleType()
+        fields.append(T.StructField(c, kind))
+    return rows.select(*keys, *net.inputs).mapInArrow(_score_pass(net, bc, keys),
+                                                      T.StructType(fields))
+
+
+def save_params(spark, params: dict, path: str) -> None:
+    """Weights as a Parquet table of (name, shape, values)."""
+    rows = [(k, list(map(int, v.shape)), v.reshape(-1).astype(float).tolist())
+            for k, v in params.items()]
+    spark.createDataFrame(rows, "name string, shape array<int>, values array<double>") \
+        .write.mode("error").parquet(path)
+
+
+def load_params(spark, path: str) -> dict:
+    return {r["name"]: np.asarray(r["values"], dtype=np.float64).reshape(r["shape"])
+            for r in spark.read.parquet(path).collect()}

@@ -16,10 +16,12 @@ from ranklab.plans import click
 from ranklab.session import materialize, work_path
 
 FOLDS = 3
-EPOCHS = 8
+EPOCHS = 30
 MAX_EPOCHS = 30
 REFIT_MAX_EPOCHS = 100
 VARIANTS = {"deepfm": (True, True), "fm": (True, False), "dnn": (False, True)}
+LEARNING_RATE = 1e-3
+BATCH_SIZE = 256
 
 
 def prepared(spark: SparkSession, root: str):
@@ -28,17 +30,22 @@ def prepared(spark: SparkSession, root: str):
         "feat_index", F.transform("feat_index", lambda x: F.coalesce(x, F.lit(0))))
     folds = click.click_fold_assignment(spark, root).select("id", "fold")
     rows = enc.join(folds, "id", "left").withColumn("label", F.col("target").cast("double"))
-    rows = materialize(networks.shard(rows, "id"), spark, "click_rows")
+    rows = materialize(rows, spark, "click_rows")
     feat_dim = rows.agg(F.max(F.array_max("feat_index"))).first()[0] + 1
     fields = len(rows.select("feat_index").first()[0])
     return rows, feat_dim, fields
 
 
-def fit(model: networks.FactorizationNetwork, train: DataFrame, epochs: int) -> dict:
-    params = model.init()
-    for epoch in range(epochs):
-        params = networks.train_epoch(model, train, params, epoch)
-    return params
+def trainer(seed: int) -> networks.Trainer:
+    return networks.Trainer(networks.Adam(LEARNING_RATE), batch_size=BATCH_SIZE, seed=seed)
+
+
+def network(feat_dim: int, fields: int, use_fm: bool, use_deep: bool,
+            seed: int) -> networks.FactorizationNetwork:
+    """Embedding size 8, [32, 32] network, dropout 0.5, projected head."""
+    return networks.FactorizationNetwork(feat_dim, fields, embedding=8, hidden=(32, 32),
+                                         use_fm=use_fm, use_deep=use_deep, dropout=0.5,
+                                         seed=seed)
 
 
 def gini_of(scored: DataFrame) -> float | None:
@@ -54,10 +61,8 @@ def cross_validate(rows: DataFrame, feat_dim: int, fields: int, use_fm: bool, us
     unlabelled = rows.where(F.col("label").isNull())
     oof, test_scores, ginis = [], [], []
     for k in range(FOLDS):
-        model = networks.FactorizationNetwork(feat_dim, fields, embedding=8, hidden=(32, 32),
-                                              use_fm=use_fm, use_deep=use_deep, dropout=0.5,
-                                              seed=11 + k)
-        params = fit(model, labelled.where(F.col("fold") != k), epochs)
+        model = network(feat_dim, fields, use_fm, use_deep, 11 + k)
+        params = trainer(11 + k).fit(model, labelled.where(F.col("fold") != k), "id", epochs)
         held = labelled.where(F.col("fold") == k)
         scored = networks.score(model, held, params, "id").join(held.select("id", "label"), "id")
         scored = materialize(scored, spark, "click_fold_scores")
@@ -127,24 +132,24 @@ def fit_with_early_stopping(spark: SparkSession, root: str) -> DataFrame:
         scored = networks.score(model, part, params, "id").join(part.select("id", "label"), "id")
         return gini_of(scored)
 
-    model = networks.FactorizationNetwork(feat_dim, fields, embedding=8, hidden=(32, 32), seed=5)
-    params, records, train_hist, valid_hist = model.init(), [], [], []
-    for epoch in range(MAX_EPOCHS):
-        params = networks.train_epoch(model, train, params, epoch)
+    model = network(feat_dim, fields, True, True, 5)
+    records, train_hist, valid_hist = [], [], []
+
+    def track(epoch, params):
         train_hist.append(metric(model, params, train))
         valid_hist.append(metric(model, params, valid))
         records.append(("fit", epoch, train_hist[-1], valid_hist[-1]))
-        if _worsening(valid_hist):
-            break
+        return _worsening(valid_hist)
+
+    trainer(5).fit(model, train, "id", MAX_EPOCHS, after_epoch=track)
     best = max(range(len(valid_hist)), key=lambda i: valid_hist[i])
     target = train_hist[best]
-    both = labelled
-    params = model.init()
-    for epoch in range(REFIT_MAX_EPOCHS):
-        params = networks.train_epoch(model, both, params, epoch)
-        value = metric(model, params, both)
+
+    def refit_done(epoch, params):
+        value = metric(model, params, labelled)
         records.append(("refit", epoch, value, None))
-        if value >= target - 0.001:
-            break
+        return value >= target - 0.001
+
+    trainer(5).fit(model, labelled, "id", REFIT_MAX_EPOCHS, after_epoch=refit_done)
     return spark.createDataFrame(records, "phase string, epoch int, train_metric double, "
                                           "valid_metric double")

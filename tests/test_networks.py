@@ -1,35 +1,113 @@
+"""Hand-written network gradients against central finite differences, and the trainer's
+data-parallel epoch on a small table it must learn."""
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ranklab.operators.networks import FactorizationNetwork
+from ranklab.operators import networks
+from ranklab.operators.networks import (DeepCrossNetwork, DenseClassifier, FactorizationNetwork,
+                                        MultiTaskNetwork, WideDeepNetwork)
 
 
-@pytest.mark.parametrize("head,use_fm,use_deep", [("projected", True, True), ("projected", True, False),
-                                                  ("projected", False, True), ("additive", True, True)])
-def test_gradients_match_finite_differences(head, use_fm, use_deep):
-    model = FactorizationNetwork(feature_dim=12, field_count=3, embedding=4, hidden=(5, 3), head=head,
-                                 use_fm=use_fm, use_deep=use_deep, dropout=0.0, l2=0.01, seed=3)
-    p = model.init()
-    rng = np.random.default_rng(0)
-    idx = rng.integers(0, 12, (6, 3))
-    val = rng.normal(1, 0.3, (6, 3))
-    y = rng.integers(0, 2, 6).astype(float)
-
-    def loss(params):
-        prob = model.predict(params, idx, val)
-        used = [k for k in params if (k == "P" and (use_deep or head == "projected"))
-                or (k.startswith("W") and use_deep)]
-        reg = model.l2 * sum((params[k] ** 2).sum() for k in used)
-        return -np.mean(y * np.log(prob) + (1 - y) * np.log(1 - prob)) + reg
-
-    _, g = model.gradients(p, idx, val, y, None)
-    for name in p:
-        flat = p[name].ravel()
+def objective(net, p, batch):
+    """The loss the gradients are of: data loss plus the L2 terms each network applies."""
+    loss, _, _ = net.gradients(p, batch, None)
+    l2 = getattr(net, "l2", 0.0)
+    if isinstance(net, FactorizationNetwork):
+        used = [k for k in p if (k == "P" and (net.use_deep or net.head == "projected"))
+                or (k.startswith("W") and net.use_deep)]
+    elif isinstance(net, (WideDeepNetwork, DenseClassifier, MultiTaskNetwork)):
+        used = [k for k in p if k[0] in "WPOH"]
+    else:
+        used = []
+    return loss + l2 * sum((p[k] ** 2).sum() for k in used)
+
+
+def check(net, batch, skip=()):
+    p = net.init()
+    rng = np.random.default_rng(1)
+    for k in p:
+        p[k] = p[k] + rng.normal(0, 0.05, p[k].shape)
+    _, g, _ = net.gradients(p, batch, None)
+    for name in g:
+        if name in skip:
+            continue
+        flat = p[name].reshape(-1)
         for i in range(0, flat.size, max(1, flat.size // 7)):
             old = flat[i]
             flat[i] = old + 1e-6
-            up = loss(p)
+            up = objective(net, p, batch)
             flat[i] = old - 1e-6
-            down = loss(p)
+            down = objective(net, p, batch)
             flat[i] = old
-            assert g[name].ravel()[i] == pytest.approx((up - down) / 2e-6, rel=1e-3, abs=1e-6), name
+            assert g[name].reshape(-1)[i] == pytest.approx((up - down) / 2e-6, rel=1e-3,
+                                                           abs=1e-6), name
+
+
+@pytest.mark.parametrize("head,use_fm,use_deep", [("projected", True, True),
+                                                  ("projected", True, False),
+                                                  ("projected", False, True),
+                                                  ("additive", True, True)])
+def test_factorization_gradients(head, use_fm, use_deep):
+    net = FactorizationNetwork(feature_dim=12, field_count=3, embedding=4, hidden=(5, 3),
+                               head=head, use_fm=use_fm, use_deep=use_deep, dropout=0.0,
+                               l2=0.01, seed=3)
+    rng = np.random.default_rng(0)
+    batch = {"idx": rng.integers(0, 12, (6, 3)), "val": rng.normal(1, 0.3, (6, 3)),
+             "y": rng.integers(0, 2, 6).astype(float)}
+    check(net, batch)
+
+
+def dense_batch(width, n=7, classes=2, tasks=None):
+    rng = np.random.default_rng(2)
+    batch = {"x": rng.normal(0, 1, (n, width)), "y": rng.integers(0, classes, n)}
+    if tasks:
+        batch["task"] = rng.integers(0, tasks, n)
+    return batch
+
+
+def test_wide_deep_gradients():
+    check(WideDeepNetwork(width=5, hidden=(4, 3), l2=0.01), dense_batch(5))
+
+
+def test_deep_cross_gradients():
+    # The batch-norm statistics are moving averages, not trained weights.
+    net = DeepCrossNetwork(width=4, first=5, second=3)
+    check(net, dense_batch(4), skip=("mean", "var"))
+
+
+def test_multi_task_gradients():
+    check(MultiTaskNetwork(width=5, tasks=("a", "b"), hidden=4, l2=0.01),
+          dense_batch(5, tasks=2))
+
+
+def test_dense_classifier_gradients():
+    check(DenseClassifier(width=5, hidden=(4, 3), l2=0.01), dense_batch(5))
+
+
+def test_trainer_learns_a_separable_rule(spark):
+    """Label = [x0 + x1 > 0]: a few epochs of sharded training separate the classes."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(0, 1, (600, 3))
+    rows = [(i, [float(v) for v in x[i]], float(x[i, 0] + x[i, 1] > 0)) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, features array<double>, label double")
+    net = WideDeepNetwork(width=3, hidden=(8,))
+    trainer = networks.Trainer(networks.Adam(0.02), batch_size=32, rows_per_shard=200)
+    params = trainer.fit(net, df, "id", 5)
+    scored = networks.score(net, df, params, "id").join(df.select("id", "label"), "id")
+    acc = scored.select(F.avg(((F.col("probability") > 0.5).cast("double") == F.col("label"))
+                              .cast("double"))).first()[0]
+    assert acc > 0.9
+    assert trainer.losses[-1] < trainer.losses[0]
+    assert scored.count() == 600
+
+
+def test_params_round_trip(spark, tmp_path):
+    net = DeepCrossNetwork(width=4, first=5, second=3)
+    p = net.init()
+    networks.save_params(spark, p, str(tmp_path / "w"))
+    back = networks.load_params(spark, str(tmp_path / "w"))
+    assert set(back) == set(p)
+    for k in p:
+        np.testing.assert_array_equal(back[k], p[k])
