@@ -72,6 +72,19 @@ def list_column(table, name: str, width: int | None = None, dtype=np.float64) ->
     return flat.reshape(len(col), width)
 
 
+def scattered_rows(table, ids: str, values: str, width: int) -> np.ndarray:
+    """Variable-length (id, value) list columns as a dense (rows, width) array; absent ids are 0."""
+    id_col = table.column(ids).combine_chunks()
+    counts = np.diff(np.asarray(id_col.offsets.to_numpy(), dtype=np.int64))
+    flat_ids = np.asarray(id_col.flatten().to_numpy(zero_copy_only=False), dtype=np.int64)
+    flat_vals = np.asarray(table.column(values).combine_chunks().flatten()
+                           .to_numpy(zero_copy_only=False), dtype=np.float64)
+    x = np.zeros((len(id_col), width))
+    keep = (flat_ids >= 0) & (flat_ids < width)
+    x[np.repeat(np.arange(len(id_col)), counts)[keep], flat_ids[keep]] = flat_vals[keep]
+    return x
+
+
 def scalar_column(table, name: str, dtype=np.float64) -> np.ndarray:
     return np.asarray(table.column(name).to_numpy(zero_copy_only=False), dtype=dtype)
 
@@ -434,7 +447,11 @@ class MultiTaskNetwork:
 
 @dataclass
 class DenseClassifier:
-    """ReLU hidden layers and a softmax output over ``classes`` classes."""
+    """ReLU hidden layers and a softmax output over ``classes`` classes.
+
+    With ``sparse=True`` rows carry parallel ``ids`` / ``values`` lists that
+    are scattered into ``width`` positions inside the task.
+    """
 
     width: int
     hidden: tuple[int, ...] = (10, 10)
@@ -443,11 +460,12 @@ class DenseClassifier:
     seed: int = 7
     features: str = "features"
     label: str = "label"
+    sparse: bool = False
     outputs: tuple[str, ...] = ("probability", "predicted")
 
     @property
     def inputs(self):
-        return (self.features,)
+        return ("ids", "values") if self.sparse else (self.features,)
 
     def init(self):
         rng = np.random.default_rng(self.seed)
@@ -459,7 +477,9 @@ class DenseClassifier:
         return p
 
     def arrays(self, table):
-        out = {"x": list_column(table, self.features, self.width)}
+        x = scattered_rows(table, "ids", "values", self.width) if self.sparse \
+            else list_column(table, self.features, self.width)
+        out = {"x": x}
         if self.label in table.column_names:
             out["y"] = scalar_column(table, self.label, np.int64)
         return out

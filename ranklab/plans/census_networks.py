@@ -1,0 +1,86 @@
+"""Census income networks: deep & cross and wide & deep classifiers.
+
+Both read the same dense rows: z-scored numbers, the multi-hot work class,
+the one-hot age bucket and one-hots of education, marital status,
+relationship and occupation.  Scaling statistics and category vocabularies
+are fitted on the training rows only; a category first seen in test rows
+encodes as all zeros.  Rows are split 80/20 by a seeded hash of ``row_no``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ranklab.operators import encoders, networks, splits
+from ranklab.plans.census import (AGE_EDGES, SPLIT_SEED, WORKCLASS_VOCABULARY, numbered_rows,
+                                  income_label, with_defaults)
+from ranklab.session import materialize
+
+NUMBERS = ["age", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
+CATEGORIES = ["education", "marital_status", "relationship", "occupation"]
+EPOCHS = 30
+BATCH_SIZE = 128
+CROSS_LEARNING_RATE = 0.0004
+WIDE_DEEP_LEARNING_RATE = 0.001
+WIDE_DEEP_HIDDEN = (100, 75, 50, 25)
+
+
+def network_rows(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """(row_no, label, split, features array<double>) and the feature width."""
+    raw = with_defaults(numbered_rows(spark, root)).select(
+        "row_no", *[F.col(c).cast("double").alias(c) for c in NUMBERS], *CATEGORIES,
+        F.filter(F.split(F.col("workclass"), r"\|"), lambda t: t != "").alias("workclass_list"),
+        income_label(F.col("income_bracket")).alias("label"))
+    rows = materialize(splits.random_split(raw, ["row_no"], 0.2, SPLIT_SEED), spark,
+                       "census_network_rows")
+    train = rows.where(F.col("split") == "train")
+    scaling = encoders.Standardization.fit(train, NUMBERS)
+    vocab = train.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in CATEGORIES]).first()
+    bucket = encoders.left_closed_bins(F.col("age"), AGE_EDGES)
+    parts = [scaling.column(c) for c in NUMBERS]
+    parts += [x.cast("double") for x in _elements(
+        encoders.multi_hot(F.col("workclass_list"), WORKCLASS_VOCABULARY),
+        len(WORKCLASS_VOCABULARY))]
+    parts += [(bucket == b).cast("double") for b in range(len(AGE_EDGES) + 1)]
+    for c in CATEGORIES:
+        parts += [(F.col(c) == v).cast("double") for v in vocab[c]]
+    out = rows.select("row_no", F.col("label").cast("double").alias("label"), "split",
+                      F.array(*parts).alias("features"))
+    return out, len(parts)
+
+
+def _elements(array_col, n: int):
+    return [F.get(array_col, i) for i in range(n)]
+
+
+def _fit_and_score(net, rows: DataFrame, learning_rate: float) -> DataFrame:
+    trainer = networks.Trainer(networks.Adam(learning_rate), batch_size=BATCH_SIZE,
+                               seed=SPLIT_SEED)
+    params = trainer.fit(net, rows.where(F.col("split") == "train"), "row_no", EPOCHS)
+    test = rows.where(F.col("split") == "test")
+    return networks.score(net, test, params, ["row_no", "label"]).select(
+        "row_no", F.col("label").cast("int").alias("label"), "probability")
+
+
+# ---------------------------------------------------------------- registered jobs
+
+
+def deep_cross(spark: SparkSession, root: str) -> DataFrame:
+    """High-income probability of each test row from a deep and cross network.
+
+    Two cross layers run beside a 50-unit ReLU layer, batch normalisation and a
+    40-unit ReLU layer; both ends are concatenated into one sigmoid output,
+    trained with Adam at rate 0.0004.
+    """
+    rows, width = network_rows(spark, root)
+    return _fit_and_score(networks.DeepCrossNetwork(width, seed=SPLIT_SEED), rows,
+                          CROSS_LEARNING_RATE)
+
+
+def wide_and_deep(spark: SparkSession, root: str) -> DataFrame:
+    """High-income probability of each test row from a linear plus ReLU-network logit."""
+    rows, width = network_rows(spark, root)
+    return _fit_and_score(networks.WideDeepNetwork(width, hidden=WIDE_DEEP_HIDDEN,
+                                                   seed=SPLIT_SEED), rows,
+                          WIDE_DEEP_LEARNING_RATE)
