@@ -72,8 +72,11 @@ def list_column(table, name: str, width: int | None = None, dtype=np.float64) ->
     return flat.reshape(len(col), width)
 
 
-def scattered_rows(table, ids: str, values: str, width: int) -> np.ndarray:
-    """Variable-length (id, value) list columns as a dense (rows, width) array; absent ids are 0."""
+def scattered_rows(table, ids: str, values: str, width: int, add: bool = False) -> np.ndarray:
+    """Variable-length (id, value) list columns as a dense (rows, width) array; absent ids are 0.
+
+    A repeated id keeps its last value, or with ``add`` the sum of its values.
+    """
     id_col = table.column(ids).combine_chunks()
     counts = np.diff(np.asarray(id_col.offsets.to_numpy(), dtype=np.int64))
     flat_ids = np.asarray(id_col.flatten().to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -81,7 +84,11 @@ def scattered_rows(table, ids: str, values: str, width: int) -> np.ndarray:
                            .to_numpy(zero_copy_only=False), dtype=np.float64)
     x = np.zeros((len(id_col), width))
     keep = (flat_ids >= 0) & (flat_ids < width)
-    x[np.repeat(np.arange(len(id_col)), counts)[keep], flat_ids[keep]] = flat_vals[keep]
+    row_of = np.repeat(np.arange(len(id_col)), counts)[keep]
+    if add:
+        np.add.at(x, (row_of, flat_ids[keep]), flat_vals[keep])
+    else:
+        x[row_of, flat_ids[keep]] = flat_vals[keep]
     return x
 
 
@@ -391,10 +398,12 @@ class MultiTaskNetwork:
     seed: int = 7
     features: str = "features"
     label: str = "label"
+    sparse: bool = False
+    extra_inputs: tuple[str, ...] = ("task_id",)
 
     @property
     def inputs(self):
-        return (self.features,)
+        return ("ids", "values") if self.sparse else (self.features,)
 
     @property
     def outputs(self):
@@ -408,7 +417,11 @@ class MultiTaskNetwork:
         return p
 
     def arrays(self, table):
-        out = {"x": list_column(table, self.features, self.width)}
+        if self.sparse:
+            x = np.log1p(scattered_rows(table, "ids", "values", self.width, add=True))
+        else:
+            x = list_column(table, self.features, self.width)
+        out = {"x": x}
         if self.label in table.column_names:
             out["y"] = scalar_column(table, self.label, np.int64)
             out["task"] = scalar_column(table, "task_id", np.int64)
@@ -527,13 +540,19 @@ class Trainer:
     batch_size: int = 256
     seed: int = 7
     rows_per_shard: int = ROWS_PER_SHARD
+    order_by: str | None = None
     losses: list = field(default_factory=list)
 
     def shard(self, rows: DataFrame, key: str | list[str]) -> DataFrame:
-        """Rows hash-sharded by key, sorted inside each shard, cached for the epochs of a fit."""
+        """Rows hash-sharded by key, sorted inside each shard, cached for the epochs of a fit.
+
+        With ``order_by`` a shard is sorted by that column first and its rows are
+        visited in that order every epoch instead of a seeded shuffle.
+        """
         keys = [key] if isinstance(key, str) else list(key)
         n = max(1, math.ceil(rows.count() / self.rows_per_shard))
-        return rows.repartition(n, *keys).sortWithinPartitions(*keys).persist()
+        order = ([self.order_by] if self.order_by else []) + keys
+        return rows.repartition(n, *keys).sortWithinPartitions(*order).persist()
 
     def epoch(self, net, sharded: DataFrame, params: dict, epoch: int) -> dict:
         spark = sharded.sparkSession
@@ -542,8 +561,6 @@ class Trainer:
                                T.StructField("pos", T.LongType()),
                                T.StructField("value", T.DoubleType())])
         cols = list(dict.fromkeys([*net.inputs, net.label, *getattr(net, "extra_inputs", ())]))
-        if "task_id" in sharded.columns and "task_id" not in cols:
-            cols.append("task_id")
         sums = sharded.select(*cols).mapInArrow(_train_pass(net, self, bc, epoch), schema) \
             .groupBy("name", "pos").agg(F.sum("value").alias("value")).toPandas()
         bc.unpersist()
@@ -590,7 +607,7 @@ def _train_pass(net, trainer: Trainer, params_bc, epoch: int):
         p = {k: v.copy() for k, v in start_params.items()}
         m = {k: np.zeros_like(v) for k, v in p.items()}
         s = {k: np.zeros_like(v) for k, v in p.items()}
-        order = rng.permutation(n)
+        order = np.arange(n) if trainer.order_by else rng.permutation(n)
         step, loss_sum = 0, 0.0
         for start in range(0, n, trainer.batch_size):
             rows = order[start:start + trainer.batch_size]
