@@ -1,0 +1,109 @@
+"""Coupon redemption with an additive factorization-plus-network model.
+
+The point-in-time training set is split 80/20 within each label.  Fields are
+fitted on the training rows only:
+
+* dense fields: the profile columns as ln(1 + x), then min-max scaled (a
+  constant column gives 0), and distance and discount values min-max scaled;
+  each dense field has one feature id and its scaled value;
+* sparse fields: user, merchant, coupon, weekday, discount type and weekday
+  type, each numbered in sorted value order with one extra id for values
+  first seen outside the training rows.
+
+Two runs of two epochs are trained with the data-parallel trainer; the
+held-out predictions after each epoch are blended with weight 2^epoch and
+evaluated by the mean per-coupon AUC.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ranklab.operators import encoders, metrics, networks, profiles, splits
+from ranklab.operators.ordering import running_totals
+from ranklab.plans import coupon
+from ranklab.session import materialize, work_path
+
+DISCOUNT_COLUMNS = ["distance", "discount_rate_value", "discount_threshold", "discount_reduction"]
+SPARSE_FIELDS = ["user_id", "merchant_id", "coupon_id", "weekday", "discount_type",
+                 "weekday_type"]
+SPLIT_SEED = 42
+RUNS = (2020, 2021)
+EPOCHS = 2
+HIDDEN = (64, 64)
+EMBEDDING = 8
+BATCH_SIZE = 32
+LEARNING_RATE = 0.003
+
+
+def _vocabulary(train: DataFrame, column: str) -> DataFrame:
+    """(value, code) for the distinct training values of ``column``, codes 0.. in sorted order."""
+    values = train.select(F.col(column).alias("_v")).distinct()
+    ranked = running_totals(values, order_by=[F.col("_v").asc_nulls_last()])
+    return ranked.select("_v", (F.col("position") - 1).cast("int").alias(f"_{column}_code"))
+
+
+def encoded_rows(spark: SparkSession, root: str) -> tuple[DataFrame, int, int]:
+    """(row_id, coupon_id, label, split, feat_index, feat_value), feature count, field count."""
+    ts = coupon.coupon_training_set(spark, root).where(F.col("label").isin(0, 1))
+    split = materialize(splits.stratified_split(ts, "row_id", "label", 0.2, SPLIT_SEED), spark,
+                        "coupon_network_split")
+    logged = split.select("*", *[F.log1p(F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
+                                 .alias(f"_log_{c}") for c in profiles.PROFILE_COLUMNS])
+    dense_cols = [f"_log_{c}" for c in profiles.PROFILE_COLUMNS] + DISCOUNT_COLUMNS
+    train = logged.where(F.col("split") == "train")
+    scaling = encoders.MinMaxScaling.fit(train, dense_cols)
+    out = logged
+    offset, sparse_ids = len(dense_cols), []
+    for column in SPARSE_FIELDS:
+        vocab = _vocabulary(train, column)
+        size = vocab.count()
+        out = out.join(vocab, out[column].eqNullSafe(vocab["_v"]), "left").drop("_v")
+        code = F.coalesce(F.col(f"_{column}_code"), F.lit(size))
+        sparse_ids.append(code + F.lit(offset))
+        offset += size + 1
+    dense_values = [F.coalesce(scaling.column(c), F.lit(0.0)) for c in dense_cols]
+    feat_index = F.array(*[F.lit(i) for i in range(len(dense_cols))], *sparse_ids)
+    feat_value = F.array(*dense_values, *[F.lit(1.0)] * len(SPARSE_FIELDS))
+    rows = out.select("row_id", "coupon_id", F.col("label").cast("double").alias("label"), "split",
+                      feat_index.cast("array<int>").alias("feat_index"),
+                      feat_value.cast("array<double>").alias("feat_value"))
+    return (materialize(rows, spark, "coupon_network_rows"), offset,
+            len(dense_cols) + len(SPARSE_FIELDS))
+
+
+# ---------------------------------------------------------------- registered jobs
+
+
+def coupon_redemption_deepfm(spark: SparkSession, root: str) -> DataFrame:
+    """Blended held-out redemption scores; the grouped AUC per coupon is written beside them."""
+    rows, feature_dim, fields = encoded_rows(spark, root)
+    train = rows.where(F.col("split") == "train")
+    held = rows.where(F.col("split") == "test")
+    predictions = []
+    for seed in RUNS:
+        net = networks.FactorizationNetwork(feature_dim, fields, embedding=EMBEDDING,
+                                            hidden=HIDDEN, head="additive", dropout=0.0,
+                                            l2=1e-5, seed=seed)
+
+        def keep(epoch, params, net=net, seed=seed):
+            scored = networks.score(net, held, params, "row_id").select(
+                "row_id", F.col("score").alias("p"), F.lit(float(2 ** epoch)).alias("w"))
+            predictions.append(materialize(scored, spark, f"coupon_network_pred_{seed}"))
+            return False
+
+        trainer = networks.Trainer(networks.Adam(LEARNING_RATE), batch_size=BATCH_SIZE,
+                                   seed=seed)
+        trainer.fit(net, train, "row_id", EPOCHS, after_epoch=keep)
+    stacked = predictions[0]
+    for part in predictions[1:]:
+        stacked = stacked.unionByName(part)
+    blended = metrics.blend(stacked, key="row_id", pred="p", weight="w")
+    out = held.select("row_id", "coupon_id", F.col("label").cast("int").alias("label")) \
+        .join(blended, "row_id")
+    out = materialize(out.select("row_id", "coupon_id", "label", "score"), spark,
+                      "coupon_network_scores")
+    metrics.grouped_auc(out, ["coupon_id"], "label", "score").write.json(
+        f"{work_path(spark, 'coupon_redemption_deepfm')}/grouped_auc")
+    return out
