@@ -1,0 +1,169 @@
+"""End-to-end checks of the network and model-selection jobs: shape, keys, ranges and the
+quality each job must reach on the tables it reads."""
+
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
+from ranklab.operators import metrics, splits
+from ranklab.plans import (census_networks, click, click_models, coupon, coupon_networks, sparse,
+                           survey_selection, text)
+
+
+def auc_of(df, label="label", score="probability", groups=()):
+    return {tuple(r[g] for g in groups): r["auc"]
+            for r in metrics.roc_auc(df, label, score, list(groups)).collect()}
+
+
+@pytest.mark.parametrize("job", [census_networks.deep_cross, census_networks.wide_and_deep])
+def test_census_networks_score_every_test_row(spark, mid_root, job):
+    out = job(spark, mid_root).cache()
+    rows, _ = census_networks.network_rows(spark, mid_root)
+    test_rows = rows.where("split = 'test'").select("row_no", F.col("label").cast("int"))
+    assert out.select("row_no", "label").exceptAll(test_rows).count() == 0
+    assert test_rows.exceptAll(out.select("row_no", "label")).count() == 0
+    assert out.where("probability < 0 or probability > 1 or probability is null").count() == 0
+    assert auc_of(out)[()] > 0.7
+
+
+def test_census_vocabulary_comes_from_training_rows(spark, mid_root):
+    rows, width = census_networks.network_rows(spark, mid_root)
+    assert rows.where(F.size("features") != width).count() == 0
+    # Every training row has exactly one hot age bucket.
+    first = 5 + 8
+    bucket_sums = rows.select(F.aggregate(F.slice("features", first + 1, 11), F.lit(0.0),
+                                          lambda a, x: a + x).alias("s"))
+    assert bucket_sums.where("s != 1").count() == 0
+
+
+def test_mlp_classifier_beats_the_label_share(spark, mid_root):
+    out = sparse.mlp_classifier(spark, mid_root).cache()
+    kept, _ = sparse.remap_keys(sparse.parse_keyed_lines(spark.read.parquet(
+        f"{mid_root}/keyed_lines.parquet")), spark.read.parquet(f"{mid_root}/feature_map.parquet"))
+    lab = splits.random_split(kept.where("label is not null").select("uid", "label"), ["uid"],
+                              sparse.MLP_TEST_SHARE, sparse.SPLIT_SEED)
+    share = lab.where("split = 'train'").agg(F.avg("label")).first()[0]
+    test = lab.where("split = 'test'")
+    assert out.count() == test.count() == out.select("uid").distinct().count()
+    joined = out.join(test, "uid")
+    assert joined.count() == test.count()
+    assert joined.where("predicted != CAST(probability > 0.5 AS INT)").count() == 0
+    y, p = F.col("label"), F.col("probability")
+    ll = joined.select(F.avg(-(y * F.log(p + 1e-12) + (1 - y) * F.log(1 - p + 1e-12)))).first()[0]
+    base = joined.select(F.avg(-(y * math.log(share) + (1 - y) * math.log(1 - share)))).first()[0]
+    assert ll <= base + 0.01
+
+
+def test_multi_task_scores_each_test_row_of_its_task(spark, mid_root):
+    out = text.multi_task(spark, mid_root).cache()
+    rows = text.task_rows(spark.read.parquet(f"{mid_root}/labels.parquet"))
+    docs = spark.read.parquet(f"{mid_root}/documents.parquet").select("doc_id")
+    test = splits.random_split(rows.join(docs, "doc_id"), ["doc_id"], text.TASK_TEST_SHARE,
+                               text.SPLIT_SEED).where("split = 'test'")
+    assert out.select("doc_id", "task").exceptAll(test.select("doc_id", "task")).count() == 0
+    assert test.select("doc_id", "task").exceptAll(out.select("doc_id", "task")).count() == 0
+    aucs = auc_of(out.join(test, ["doc_id", "task"]), groups=["task"])
+    assert set(aucs) == {("quality",), ("toxic",)}
+    assert all(a > 0.5 for a in aucs.values())
+
+
+def test_hashed_tokens_keep_repeats(spark):
+    docs = spark.createDataFrame([(1, "Tea tea TEA cup"), (2, "x")], "doc_id long, text string")
+    got = {r.doc_id: r.ids for r in text.hashed_tokens(docs, 16).collect()}
+    assert len(got[1]) == 4 and len(set(got[1][:3])) == 1
+    assert got[2] == []
+    assert all(0 <= i < 16 for i in got[1])
+
+
+def test_click_cross_validation_shapes(spark, small_root):
+    out = click_models.click_deepfm_cv(spark, small_root).cache()
+    ph = spark.read.parquet(f"{small_root}/policyholders.parquet")
+    assert out.count() == ph.count() == out.select("id").distinct().count()
+    assert out.where("score < 0 or score > 1 or score is null").count() == 0
+    assert out.join(ph.select("id", F.col("target").alias("t")), "id") \
+        .where("NOT (target <=> t)").count() == 0
+
+
+def test_click_ablation_reports_every_fold(spark, small_root):
+    out = click_models.click_model_ablation(spark, small_root).collect()
+    by = {(r.model, r.fold): r.gini for r in out}
+    assert set(by) == {(m, f) for m in ("deepfm", "fm", "dnn")
+                       for f in ("0", "1", "2", "mean", "std")}
+    for m in ("deepfm", "fm", "dnn"):
+        folds = [by[(m, str(k))] for k in range(3)]
+        mean = sum(folds) / 3
+        assert by[(m, "mean")] == pytest.approx(mean)
+        assert by[(m, "std")] == pytest.approx(math.sqrt(sum((g - mean) ** 2 for g in folds) / 3))
+
+
+def test_early_stopping_follows_its_rules(spark, small_root):
+    rows = click_models.fit_with_early_stopping(spark, small_root).orderBy("phase", "epoch") \
+        .collect()
+    fit = [r for r in rows if r.phase == "fit"]
+    refit = [r for r in rows if r.phase == "refit"]
+    assert [r.epoch for r in fit] == list(range(len(fit)))
+    assert [r.epoch for r in refit] == list(range(len(refit)))
+    assert all(r.valid_metric is None for r in refit)
+    valid = [r.valid_metric for r in fit]
+    stopped = len(fit) < click_models.MAX_EPOCHS
+    if stopped:
+        assert len(fit) > 5 and all(valid[-i] < valid[-i - 1] for i in range(1, 6))
+    for i in range(5, len(fit)):
+        tail = valid[i - 5:i + 1]
+        assert not all(tail[j + 1] < tail[j] for j in range(5)) or i == len(fit) - 1
+    target = fit[max(range(len(valid)), key=lambda i: valid[i])].train_metric
+    assert refit[-1].train_metric >= target - 0.001 or len(refit) == click_models.REFIT_MAX_EPOCHS
+    assert all(r.train_metric < target - 0.001 for r in refit[:-1])
+
+
+def test_worsening_rule():
+    assert not click_models._worsening([5, 4, 3, 2, 1])
+    assert click_models._worsening([6, 5, 4, 3, 2, 1])
+    assert not click_models._worsening([6, 5, 4, 4, 2, 1])
+
+
+def test_parameter_sweep_grid(spark, small_root):
+    out = survey_selection.parameter_sweep(spark, small_root).collect()
+    got = {(r.feature_set, r.max_depth, r.learning_rate) for r in out}
+    assert got == {(f, d, r) for f in ("all", "no_text_codes") for d in (4, 6, 8)
+                   for r in (0.05, 0.1)}
+    assert all(math.isfinite(r.valid_mse) and r.valid_mse >= 0 for r in out)
+
+
+def test_stack_is_no_worse_than_its_bases(spark, small_root):
+    out = survey_selection.stack_models(spark, small_root).cache()
+    labelled = survey_selection.coded_inputs(spark, small_root).where("happiness is not null")
+    assert out.count() == labelled.count() == out.select("id").distinct().count()
+    j = out.join(labelled.select("id", "happiness"), "id")
+    mse = {c: j.select(F.avg(F.pow(F.col(c) - F.col("happiness"), 2))).first()[0]
+           for c in ("boosted", "linear", "stacked")}
+    assert mse["stacked"] <= min(mse["boosted"], mse["linear"]) * 1.01
+
+
+def test_coupon_network_scores_the_held_out_rows(spark, small_root):
+    out = coupon_networks.coupon_redemption_deepfm(spark, small_root).cache()
+    ts = coupon.coupon_training_set(spark, small_root).where(F.col("label").isin(0, 1))
+    held = splits.stratified_split(ts, "row_id", "label", 0.2, coupon_networks.SPLIT_SEED) \
+        .where("split = 'test'").select("row_id", "coupon_id", "label")
+    assert out.select("row_id", "coupon_id", "label").exceptAll(held).count() == 0
+    assert held.exceptAll(out.select("row_id", "coupon_id", "label")).count() == 0
+    assert out.where("score < 0 or score > 1 or score is null").count() == 0
+
+
+def test_coupon_fields_use_training_vocabulary(spark, small_root):
+    rows, feature_dim, fields = coupon_networks.encoded_rows(spark, small_root)
+    assert rows.where(F.size("feat_index") != fields).count() == 0
+    top = rows.agg(F.max(F.array_max("feat_index"))).first()[0]
+    assert top < feature_dim
+    dense = fields - len(coupon_networks.SPARSE_FIELDS)
+    values = rows.where("split = 'train'").select(F.explode(F.slice("feat_value", 1, dense))
+                                                  .alias("v"))
+    assert values.where("v < 0 or v > 1").count() == 0
+
+
+def test_click_encoding_is_shared(spark, small_root):
+    rows, feat_dim, fields = click_models.prepared(spark, small_root)
+    assert fields == len(rows.select("feat_index").first()[0])
+    assert feat_dim == click.encoded_policyholders(spark, small_root).agg(
+        F.max(F.array_max("feat_index"))).first()[0] + 1
