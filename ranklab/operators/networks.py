@@ -28,6 +28,7 @@ finite differences in the tests):
 * ``MultiTaskNetwork``: one shared layer and a two-class softmax head per task,
   each row's loss masked to its own task.
 * ``DenseClassifier``: ReLU hidden layers and a softmax output.
+* ``TwoTowerNetwork``: user and movie towers whose dot product is a rating.
 
 A network names the columns it reads (``inputs``), turns an Arrow table into
 NumPy arrays (``arrays``), returns loss, gradients and updated statistics for a
@@ -519,6 +520,170 @@ class DenseClassifier:
         return loss, g, {}
 
 
+@dataclass
+class TwoTowerNetwork:
+    """User and movie towers whose dot product predicts a rating; squared error.
+
+    User tower: embeddings of the user code (32), gender, age and occupation
+    (16 each), each through a 32-unit ReLU layer, concatenated into a 200-unit
+    tanh layer.  Movie tower: the movie code embedding (32) and the sum of its
+    genre embeddings (padding id 0 excluded), each through a 32-unit ReLU
+    layer, plus a title convolution (widths 2 to 5, 8 filters each, ReLU, max
+    over positions; padding embeds as zeros), concatenated into a 200-unit tanh
+    layer.  ``user_vectors`` / ``movie_vectors`` compute one tower per entity.
+    """
+
+    users: int
+    movies: int
+    genders: int
+    ages: int
+    occupations: int
+    genre_words: int
+    title_words: int
+    genre_length: int
+    title_length: int
+    id_dim: int = 32
+    side_dim: int = 16
+    layer: int = 32
+    out: int = 200
+    widths: tuple[int, ...] = (2, 3, 4, 5)
+    filters: int = 8
+    seed: int = 7
+    label: str = "rating"
+    outputs: tuple[str, ...] = ("prediction",)
+    inputs: tuple[str, ...] = ("user_code", "gender", "age", "occupation_id", "movie_code",
+                               "genre_ids", "title_ids")
+    USER_PARTS = (("u", "user_code"), ("g", "gender"), ("a", "age"), ("o", "occupation_id"))
+
+    def init(self):
+        rng = np.random.default_rng(self.seed)
+        d, s, h = self.id_dim, self.side_dim, self.layer
+        p = {"Eu": rng.normal(0, 0.1, (self.users, d)), "Eg": rng.normal(0, 0.1, (self.genders, s)),
+             "Ea": rng.normal(0, 0.1, (self.ages, s)),
+             "Eo": rng.normal(0, 0.1, (self.occupations, s)),
+             "Em": rng.normal(0, 0.1, (self.movies, d)),
+             "En": rng.normal(0, 0.1, (self.genre_words, d)),
+             "Et": rng.normal(0, 0.1, (self.title_words, d))}
+        p["En"][0] = 0.0
+        p["Et"][0] = 0.0
+        for name, width in (("u", d), ("g", s), ("a", s), ("o", s), ("m", d), ("n", d)):
+            p[f"W{name}"], p[f"c{name}"] = glorot(rng, width, h), np.zeros(h)
+        for w in self.widths:
+            p[f"K{w}"], p[f"k{w}"] = glorot(rng, w * d, self.filters), np.zeros(self.filters)
+        p["Wuf"], p["cuf"] = glorot(rng, 4 * h, self.out), np.zeros(self.out)
+        movie_width = 2 * h + len(self.widths) * self.filters
+        p["Wmf"], p["cmf"] = glorot(rng, movie_width, self.out), np.zeros(self.out)
+        return p
+
+    def arrays(self, table):
+        out = {}
+        for name in self.inputs:
+            if name not in table.column_names:
+                continue
+            if name == "genre_ids":
+                out[name] = list_column(table, name, self.genre_length, np.int64)
+            elif name == "title_ids":
+                out[name] = list_column(table, name, self.title_length, np.int64)
+            else:
+                out[name] = scalar_column(table, name, np.int64)
+        if self.label in table.column_names:
+            out["y"] = scalar_column(table, self.label)
+        return out
+
+    # ---- towers
+
+    def user_tower(self, p, b):
+        parts, cache = [], []
+        for name, col in self.USER_PARTS:
+            e = p[f"E{name}"][b[col]]
+            h = np.maximum(e @ p[f"W{name}"] + p[f"c{name}"], 0.0)
+            parts.append(h)
+            cache.append((e, h))
+        cat = np.concatenate(parts, axis=1)
+        return np.tanh(cat @ p["Wuf"] + p["cuf"]), (cat, cache)
+
+    def movie_tower(self, p, b):
+        em = p["Em"][b["movie_code"]]
+        hm = np.maximum(em @ p["Wm"] + p["cm"], 0.0)
+        gids = b["genre_ids"]
+        gmask = (gids > 0).astype(np.float64)
+        gsum = (p["En"][gids] * gmask[..., None]).sum(axis=1)
+        hn = np.maximum(gsum @ p["Wn"] + p["cn"], 0.0)
+        tids = b["title_ids"]
+        t = p["Et"][tids] * (tids > 0)[..., None]                  # (B, L, D)
+        pooled, conv = [], []
+        for w in self.widths:
+            n_pos = t.shape[1] - w + 1
+            x = np.concatenate([t[:, i:i + n_pos] for i in range(w)], axis=2)
+            z = x @ p[f"K{w}"] + p[f"k{w}"]                         # (B, P, filters)
+            a = np.maximum(z, 0.0)
+            arg = a.argmax(axis=1)                                  # (B, filters)
+            pooled.append(np.take_along_axis(a, arg[:, None, :], axis=1)[:, 0, :])
+            conv.append((x, z, arg))
+        cat = np.concatenate([hm, hn, *pooled], axis=1)
+        v = np.tanh(cat @ p["Wmf"] + p["cmf"])
+        return v, (cat, em, hm, gids, gmask, gsum, hn, tids, t, conv)
+
+    def predict(self, p, batch):
+        u, _ = self.user_tower(p, batch)
+        m, _ = self.movie_tower(p, batch)
+        return {"prediction": (u * m).sum(axis=1)}
+
+    def gradients(self, p, batch, rng):
+        y = batch["y"]
+        n = len(y)
+        u, (ucat, ucache) = self.user_tower(p, batch)
+        m, (mcat, em, hm, gids, gmask, gsum, hn, tids, t, conv) = self.movie_tower(p, batch)
+        pred = (u * m).sum(axis=1)
+        d = 2 * (pred - y) / n
+        g = {}
+        # user tower
+        dzu = d[:, None] * m * (1 - u * u)
+        g["Wuf"], g["cuf"] = ucat.T @ dzu, dzu.sum(axis=0)
+        ducat = dzu @ p["Wuf"].T
+        h = self.layer
+        for i, (name, col) in enumerate(self.USER_PARTS):
+            e, hh = ucache[i]
+            dz = ducat[:, i * h:(i + 1) * h] * (hh > 0)
+            g[f"W{name}"], g[f"c{name}"] = e.T @ dz, dz.sum(axis=0)
+            ge = np.zeros_like(p[f"E{name}"])
+            np.add.at(ge, batch[col], dz @ p[f"W{name}"].T)
+            g[f"E{name}"] = ge
+        # movie tower
+        dzm = d[:, None] * u * (1 - m * m)
+        g["Wmf"], g["cmf"] = mcat.T @ dzm, dzm.sum(axis=0)
+        dmcat = dzm @ p["Wmf"].T
+        dz = dmcat[:, :h] * (hm > 0)
+        g["Wm"], g["cm"] = em.T @ dz, dz.sum(axis=0)
+        g["Em"] = np.zeros_like(p["Em"])
+        np.add.at(g["Em"], batch["movie_code"], dz @ p["Wm"].T)
+        dz = dmcat[:, h:2 * h] * (hn > 0)
+        g["Wn"], g["cn"] = gsum.T @ dz, dz.sum(axis=0)
+        dg = dz @ p["Wn"].T
+        g["En"] = np.zeros_like(p["En"])
+        np.add.at(g["En"], gids, dg[:, None, :] * gmask[..., None])
+        dt = np.zeros_like(t)
+        start = 2 * h
+        for w, (x, z, arg) in zip(self.widths, conv):
+            dpool = dmcat[:, start:start + self.filters]
+            start += self.filters
+            da = np.zeros_like(z)
+            np.put_along_axis(da, arg[:, None, :], dpool[:, None, :], axis=1)
+            dzc = da * (z > 0)
+            g[f"K{w}"] = x.reshape(-1, x.shape[2]).T @ dzc.reshape(-1, self.filters)
+            g[f"k{w}"] = dzc.sum(axis=(0, 1))
+            dx = dzc @ p[f"K{w}"].T
+            n_pos = z.shape[1]
+            dim = t.shape[2]
+            for i in range(w):
+                dt[:, i:i + n_pos] += dx[:, :, i * dim:(i + 1) * dim]
+        g["Et"] = np.zeros_like(p["Et"])
+        np.add.at(g["Et"], tids, dt * (tids > 0)[..., None])
+        g["En"][0] = 0.0
+        g["Et"][0] = 0.0
+        return float(np.mean((pred - y) ** 2)), g, {}
+
+
 # -------------------------------------------------------------------- the trainer
 
 
@@ -663,6 +828,32 @@ def score(net, rows: DataFrame, params: dict, key: str | list[str]) -> DataFrame
                                                       T.StructType(fields))
 
 
+def _vector_pass(net, params_bc, key: str, tower: str):
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            vectors, _ = getattr(net, tower)(params_bc.value, net.arrays(table))
+            flat = pa.array(vectors.reshape(-1))
+            offsets = pa.array(np.arange(0, vectors.size + 1, vectors.shape[1], dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(key),
+                                              pa.ListArray.from_arrays(offsets, flat)],
+                                             names=[key, "vector"])
+
+    return run
+
+
+def entity_vectors(net, entities: DataFrame, params: dict, key: str, tower: str) -> DataFrame:
+    """(key, vector) from one tower of ``net``, computed once per row of an entity table."""
+    bc = entities.sparkSession.sparkContext.broadcast(params)
+    schema = T.StructType([entities.schema[key],
+                           T.StructField("vector", T.ArrayType(T.DoubleType()))])
+    return entities.mapInArrow(_vector_pass(net, bc, key, tower), schema)
+
+
 def save_params(spark, params: dict, path: str) -> None:
     """Weights as a Parquet table of (name, shape, values)."""
     rows = [(k, list(map(int, v.shape)), v.reshape(-1).astype(float).tolist())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklab.functions import arrays as A
-from ranklab.operators import embeddings, splits
+from ranklab.operators import embeddings, networks, splits
 from ranklab.operators.ordering import running_totals
 from ranklab.session import materialize, work_path
 from ranklab.sources.tables import read_table
@@ -28,6 +28,10 @@ TITLE_LENGTH = 15
 AGE_CODES = [1, 18, 25, 35, 45, 50, 56]
 SPLIT_SEED = 42
 FACTORS = 10
+TOWER_TEST_SHARE = 0.2
+TOWER_EPOCHS = 10
+TOWER_BATCH_SIZE = 256
+TOWER_LEARNING_RATE = 0.001
 
 
 def strip_title_year(title: F.Column) -> F.Column:
@@ -244,6 +248,63 @@ def shuffle_batches(spark: SparkSession, root: str, seed: int = 42, epochs: int
     return out
 
 
+def _codes(train: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """(column, code) numbering the training values 0.. in ascending order, and their count."""
+    ranked = running_totals(train.select(column).distinct(), order_by=[F.col(column).asc()])
+    codes = ranked.select(column, (F.col("position") - 1).cast("int").alias(f"{column}_code"))
+    return codes, codes.count()
+
+
+def two_tower_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out rating predictions from user and movie towers; the fitted weights are saved.
+
+    The stored training set is split 80/20 by a seeded hash of (user, movie, ts).
+    Users and movies are numbered from the training rows, with one extra code
+    for those first seen in held-out rows.  After training, each tower runs
+    once per distinct user and per distinct movie, and a prediction is the dot
+    product of the two vectors joined to the rating.
+    """
+    rows = splits.random_split(rating_training_set(spark, root), ["user_id", "movie_id", "ts"],
+                               TOWER_TEST_SHARE, SPLIT_SEED)
+    train = rows.where(F.col("split") == "train")
+    user_codes, n_users = _codes(train, "user_id")
+    movie_codes, n_movies = _codes(train, "movie_id")
+    sizes = vocabularies(read_table(spark, root, "movies")).groupBy("kind") \
+        .agg(F.max("token_id").alias("top"))
+    top = {r["kind"]: r["top"] for r in sizes.collect()}
+    occupations = read_table(spark, root, "movie_users").agg(F.max("occupation_id")).first()[0]
+    coded = rows.join(user_codes, "user_id", "left").join(movie_codes, "movie_id", "left").select(
+        "user_id", "movie_id", "ts", "split", F.col("rating").cast("double").alias("rating"),
+        F.coalesce("user_id_code", F.lit(n_users)).alias("user_code"),
+        F.coalesce("movie_id_code", F.lit(n_movies)).alias("movie_code"),
+        F.coalesce("gender", F.lit(2)).alias("gender"),
+        F.when(F.col("age") >= 0, F.col("age")).otherwise(len(AGE_CODES)).alias("age"),
+        F.coalesce("occupation_id", F.lit(occupations + 1)).alias("occupation_id"),
+        "genre_ids", "title_ids")
+    coded = materialize(coded, spark, "two_tower_rows")
+    net = networks.TwoTowerNetwork(
+        users=n_users + 1, movies=n_movies + 1, genders=3, ages=len(AGE_CODES) + 1,
+        occupations=occupations + 2, genre_words=top.get("genre", 0) + 1,
+        title_words=top.get("title", 0) + 1, genre_length=GENRE_LENGTH,
+        title_length=TITLE_LENGTH, seed=SPLIT_SEED)
+    trainer = networks.Trainer(networks.Adam(TOWER_LEARNING_RATE), batch_size=TOWER_BATCH_SIZE,
+                               seed=SPLIT_SEED)
+    params = trainer.fit(net, coded.where(F.col("split") == "train"),
+                         ["user_id", "movie_id", "ts"], TOWER_EPOCHS)
+    networks.save_params(spark, params, f"{work_path(spark, 'two_tower_rating')}/weights")
+    test = coded.where(F.col("split") == "test")
+    users = test.select("user_id", "user_code", "gender", "age", "occupation_id").distinct()
+    movies = test.select("movie_id", "movie_code", "genre_ids", "title_ids").distinct()
+    u = networks.entity_vectors(net, users, params, "user_id", "user_tower") \
+        .withColumnRenamed("vector", "u")
+    m = networks.entity_vectors(net, movies, params, "movie_id", "movie_tower") \
+        .withColumnRenamed("vector", "m")
+    dot = F.aggregate(F.zip_with("u", "m", lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)
+    return test.select("user_id", "movie_id", "ts", F.col("rating").cast("int").alias("rating")) \
+        .join(u, "user_id").join(m, "movie_id") \
+        .select("user_id", "movie_id", "ts", "rating", dot.alias("prediction"))
+
+
 # ------------------------------------------------------- reference SQL (DuckDB dialect)
 
 TOKEN_VOCABULARY_SQL = r"""

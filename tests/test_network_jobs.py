@@ -167,3 +167,17 @@ def test_click_encoding_is_shared(spark, small_root):
     assert fields == len(rows.select("feat_index").first()[0])
     assert feat_dim == click.encoded_policyholders(spark, small_root).agg(
         F.max(F.array_max("feat_index"))).first()[0] + 1
+
+
+def test_two_tower_beats_the_rating_variance(spark, mid_root):
+    from ranklab.plans import ratings
+    out = ratings.two_tower_rating(spark, mid_root).cache()
+    held = splits.random_split(ratings.rating_training_set(spark, mid_root),
+                               ["user_id", "movie_id", "ts"], ratings.TOWER_TEST_SHARE,
+                               ratings.SPLIT_SEED).where("split = 'test'") \
+        .select("user_id", "movie_id", "ts", "rating")
+    assert out.select("user_id", "movie_id", "ts", "rating").exceptAll(held).count() == 0
+    assert held.exceptAll(out.select("user_id", "movie_id", "ts", "rating")).count() == 0
+    row = out.agg(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)).alias("mse"),
+                  F.var_pop("rating").alias("var")).first()
+    assert row.mse < row["var"]

@@ -111,3 +111,22 @@ def test_params_round_trip(spark, tmp_path):
     assert set(back) == set(p)
     for k in p:
         np.testing.assert_array_equal(back[k], p[k])
+
+
+def test_two_tower_gradients():
+    from ranklab.operators.networks import TwoTowerNetwork
+    net = TwoTowerNetwork(users=5, movies=4, genders=2, ages=3, occupations=4, genre_words=5,
+                          title_words=9, genre_length=3, title_length=6, id_dim=4, side_dim=3,
+                          layer=5, out=6, widths=(2, 3), filters=2, seed=3)
+    rng = np.random.default_rng(4)
+    n = 6
+    batch = {"user_code": rng.integers(0, 5, n), "gender": rng.integers(0, 2, n),
+             "age": rng.integers(0, 3, n), "occupation_id": rng.integers(0, 4, n),
+             "movie_code": rng.integers(0, 4, n),
+             "genre_ids": np.array([[1, 2, 0], [3, 0, 0], [4, 4, 1], [0, 0, 0], [2, 3, 4],
+                                    [1, 0, 0]]),
+             "title_ids": rng.integers(0, 9, (n, 6)), "y": rng.integers(1, 6, n).astype(float)}
+    # Padding rows stay zero and get no gradient.
+    check(net, batch, skip=())
+    _, g, _ = net.gradients(net.init(), batch, None)
+    assert not g["En"][0].any() and not g["Et"][0].any()
