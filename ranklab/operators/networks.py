@@ -46,8 +46,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS_PER_SHARD = 50_000
-COUNT_ENTRY = "__rows__"
-LOSS_ENTRY = "__loss__"
+# Weight deltas travel as (entry, position, value); entries >= 0 index the sorted weight
+# names, and these two carry a shard's example count and summed loss.
+COUNT_ENTRY = -2
+LOSS_ENTRY = -1
 
 
 # ------------------------------------------------------------------ small helpers
@@ -722,20 +724,21 @@ class Trainer:
     def epoch(self, net, sharded: DataFrame, params: dict, epoch: int) -> dict:
         spark = sharded.sparkSession
         bc = spark.sparkContext.broadcast(params)
-        schema = T.StructType([T.StructField("name", T.StringType()),
+        schema = T.StructType([T.StructField("entry", T.IntegerType()),
                                T.StructField("pos", T.LongType()),
                                T.StructField("value", T.DoubleType())])
         cols = list(dict.fromkeys([*net.inputs, net.label, *getattr(net, "extra_inputs", ())]))
         sums = sharded.select(*cols).mapInArrow(_train_pass(net, self, bc, epoch), schema) \
-            .groupBy("name", "pos").agg(F.sum("value").alias("value")).toPandas()
+            .groupBy("entry", "pos").agg(F.sum("value").alias("value")).toPandas()
         bc.unpersist()
-        total = float(sums.loc[sums["name"] == COUNT_ENTRY, "value"].sum())
+        total = float(sums.loc[sums["entry"] == COUNT_ENTRY, "value"].sum())
         new = {k: v.copy() for k, v in params.items()}
         if total == 0:
             return new
-        self.losses.append(float(sums.loc[sums["name"] == LOSS_ENTRY, "value"].sum()) / total)
-        for name, grp in sums[~sums["name"].isin([COUNT_ENTRY, LOSS_ENTRY])].groupby("name"):
-            flat = new[name].reshape(-1)
+        self.losses.append(float(sums.loc[sums["entry"] == LOSS_ENTRY, "value"].sum()) / total)
+        names = sorted(params)
+        for entry, grp in sums[sums["entry"] >= 0].groupby("entry"):
+            flat = new[names[entry]].reshape(-1)
             np.add.at(flat, grp["pos"].to_numpy(), grp["value"].to_numpy() / total)
         return new
 
@@ -786,16 +789,18 @@ def _train_pass(net, trainer: Trainer, params_bc, epoch: int):
                 p[k] = p[k] - opt.learning_rate * (m[k] / c1) / (np.sqrt(s[k] / c2) + opt.eps)
             for k, v in stats.items():
                 p[k] = v
-        names, pos, vals = [COUNT_ENTRY, LOSS_ENTRY], [np.array([0, 0])], [np.array([n, loss_sum])]
-        for k, v in p.items():
-            delta = (v - start_params[k]).reshape(-1)
+        entries = [np.array([COUNT_ENTRY, LOSS_ENTRY])]
+        pos, vals = [np.array([0, 0])], [np.array([n, loss_sum])]
+        for i, k in enumerate(sorted(p)):
+            delta = (p[k] - start_params[k]).reshape(-1)
             changed = np.flatnonzero(delta)
-            names += [k] * len(changed)
+            entries.append(np.full(len(changed), i))
             pos.append(changed)
             vals.append(delta[changed] * n)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), pa.array(np.concatenate(pos).astype(np.int64)),
-             pa.array(np.concatenate(vals).astype(np.float64))], names=["name", "pos", "value"])
+            [pa.array(np.concatenate(entries).astype(np.int32)),
+             pa.array(np.concatenate(pos).astype(np.int64)),
+             pa.array(np.concatenate(vals).astype(np.float64))], names=["entry", "pos", "value"])
 
     return run
 
