@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklab.llm import repeats
-from ranklab.llm.frames import ids_and_texts, shuffle_partitions, stored, table
+from ranklab.llm.frames import ids_and_texts, shuffle_partitions, stored, table, without
 
 BUCKET_ROWS = 20_000
 WHITE = b" \t\n\v\f\r"
@@ -139,3 +139,17 @@ def equal_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the one that stays for it, the size of its group and its digest."""
     return duplicate_groups(table(spark, root, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def distinct_documents(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that stay, with all their columns.
+
+    Of rows that repeat both a ``doc_id`` and its text one stays; rows without a ``doc_id`` all stay.
+    """
+    groups = stored(duplicate_groups(documents).select("doc_id", "kept"), "kept_documents")
+    kept = without(documents, groups.where(~F.col("kept")))
+    twice = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    body = next(n for n in (f"body{i}" for i in range(len(documents.columns) + 1)) if n not in documents.columns)
+    once = kept.join(twice, "doc_id", "left_semi").withColumn(body, F.regexp_replace("text", r"[\x20\x09-\x0D]", "")) \
+        .dropDuplicates(["doc_id", body]).select(documents.columns)
+    return without(kept, twice).unionByName(once)
