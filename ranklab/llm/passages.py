@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ranklab.llm import arrays, repeats
 from ranklab.llm.frames import shuffle_partitions, stored
 
-RECORDS_AT_ONCE = 1 << 19
+RECORDS_AT_ONCE = 1 << 20
 SPANS = "doc_id long, start long, many long, source_id long, source_start long, bucket long"
 SPAN_COLUMNS = [x.split()[0] for x in SPANS.split(", ")]
 BLOBS = "owner int, buckets binary, docs binary, starts binary, many binary, split binary"
@@ -114,7 +114,7 @@ def _span_rows(spans: list[np.ndarray], refine: np.ndarray) -> pa.RecordBatch:
 
 
 def _matched(docs: DataFrame, kind: Windows, records_of: Callable, columns: int, last_step: bool) -> DataFrame:
-    """Spans (and buckets to refine) from the records that ``records_of`` makes of each batch."""
+    """Spans (and buckets to refine) from the records that ``records_of()`` makes of each batch."""
     owners = shuffle_partitions(docs)
     types = (np.uint64, np.int64, np.int64, np.int64, np.int8)
 
@@ -140,8 +140,9 @@ def _matched(docs: DataFrame, kind: Windows, records_of: Callable, columns: int,
             return pa.RecordBatch.from_arrays([pa.array(owner, pa.int32()), *[pa.array(x, pa.binary()) for x in zip(*blobs, strict=True)]],
                                               [x.split()[0] for x in BLOBS.split(", ")])
 
+        of_batch = records_of()
         for batch in batches:
-            for records in records_of(batch):
+            for records in of_batch(batch):
                 kept.append(records)
                 held += len(records[1])
                 if held >= RECORDS_AT_ONCE:
@@ -184,20 +185,32 @@ def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
         for ids, units, (text, start, many, bucket, whole, _) in texts_of(batch):
             yield np.stack([bucket, whole], axis=1), ids[text], start - units[text], many, np.zeros(len(text), np.int8)
 
-    found = stored(_matched(docs, kind, runs, 2, False), "repeated_runs")
+    found = stored(_matched(docs, kind, lambda: runs, 2, False), "repeated_runs")
     refine = found.where("bucket is not null").select("bucket")
     split = docs.sparkSession.sparkContext.broadcast(repeats.build(
         refine, lambda batch: batch.column("bucket").to_numpy().view(np.uint64), repeats.filter_bits(refine.count())))
     later = [*range(0, kind.width - kind.gram, kind.gram), kind.width - kind.gram]
 
-    def windows(batch):
-        for ids, units, (text, start, many, bucket, _, grams) in texts_of(batch):
-            some = split.value.added(bucket)
-            at, text = arrays.within(start[some], many[some]), np.repeat(text[some], many[some])
-            yield np.stack([grams[at + x] for x in later], axis=1), ids[text], at - units[text], \
-                np.ones(len(at), np.int64), np.zeros(len(at), np.int8)
-
-    edges = stored(_matched(docs, kind, windows, len(later), True), "repeated_edges")
+    def windows_of_task():
+        # Equal runs are settled, so only the first of them, by doc_id and place, is looked into.
+        first: dict[int, tuple[int, int]] = {}
+
+        def windows(batch):
+            for ids, units, (text, start, many, bucket, whole, grams) in texts_of(batch):
+                some = np.flatnonzero(split.value.added(bucket))
+                places = zip(ids[text[some]].tolist(), (start - units[text])[some].tolist(), strict=True)
+                new = []
+                for name, place in zip(whole[some].tolist(), places, strict=True):
+                    new.append(name not in first or place < first[name])
+                    if new[-1]:
+                        first[name] = place
+                some = some[np.array(new, bool)]
+                at, text = arrays.within(start[some], many[some]), np.repeat(text[some], many[some])
+                yield np.stack([grams[at + x] for x in later], axis=1), ids[text], at - units[text], \
+                    np.ones(len(at), np.int64), np.zeros(len(at), np.int8)
+        return windows
+
+    edges = stored(_matched(docs, kind, windows_of_task, len(later), True), "repeated_edges")
     return found.where("bucket is null").unionByName(edges).drop("bucket")
 
 

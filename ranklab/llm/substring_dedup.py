@@ -21,7 +21,6 @@ from ranklab.llm.frames import ids_and_texts, table
 from ranklab.llm.passages import Windows, covered, repeated_spans
 
 WORDS = 50
-PHRASE_WORDS = 9
 
 
 def _word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,7 +29,7 @@ def _word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _kind(words: int) -> Windows:
-    return Windows(words, min(PHRASE_WORDS, words), False, _word_codes)
+    return Windows(words, (words + 1) // 2, False, _word_codes)
 
 
 def factors(documents: DataFrame, words: int = WORDS) -> DataFrame:

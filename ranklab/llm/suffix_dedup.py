@@ -1,9 +1,9 @@
 """Removal of byte strings that occurred before, by bucket-pointer refinement of suffixes.
 
-Suffixes start in the bucket of a short gram.  Buckets are refined by the bucket identifiers of
-later offsets: first for whole runs of suffixes at once, then, where a bucket splits, suffix by
-suffix at every ``GRAM_BYTES`` bytes until ``LENGTH`` bytes are covered.  The identifiers made for the first
-step serve all later ones.  ``passages`` holds the buckets; a full suffix array, which would need
+Suffixes start in the bucket of a gram of half the length sought.  Buckets are refined by the
+bucket identifiers of later offsets: first for whole runs of suffixes at once, then, where a
+bucket splits, suffix by suffix, until the full length is covered.  The identifiers made for the
+first step serve the later one.  ``passages`` holds the buckets; a full suffix array, which would need
 a row for every byte, is never built.
 """
 
@@ -21,7 +21,6 @@ from ranklab.llm.frames import ids_and_texts, table
 from ranklab.llm.passages import Windows, covered, repeated_spans
 
 LENGTH = 100
-GRAM_BYTES = 25
 
 
 def _byte_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,7 +35,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataF
     document; rows without one lose nothing.
     """
     docs = ids_and_texts(documents)
-    found = repeated_spans(docs, Windows(length, min(GRAM_BYTES, length), True, _byte_codes)).groupBy("doc_id") \
+    found = repeated_spans(docs, Windows(length, (length + 1) // 2, True, _byte_codes)).groupBy("doc_id") \
         .agg(F.collect_list(F.struct("start", "many")).alias("spans"))
 
     def clean(batches):
