@@ -121,3 +121,17 @@ def within(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The concatenation of ``starts[i], starts[i]+1, ...`` with ``counts[i]`` values each."""
     ends = np.cumsum(counts)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
+
+
+def stars(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``ids`` the smallest one that the links ``i``-``j`` lead to."""
+    low = ids.copy()
+    order = np.argsort(ids)
+    while True:
+        new = low.copy()
+        np.minimum.at(new, i, low[j])
+        np.minimum.at(new, j, new[i])
+        new = np.minimum(new, new[order[np.searchsorted(ids, new, sorter=order)]])
+        if (new == low).all():
+            return low
+        low = new

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranklab.llm.arrays import stars
 from ranklab.llm.frames import components, shuffle_partitions, stored, table
 
 COSINE = 0.98
@@ -93,20 +94,6 @@ def _linked(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np
     return i[reached], j[reached]
 
 
-def _stars(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each of ``ids`` the smallest one that the links ``i``-``j`` lead to."""
-    low = ids.copy()
-    order = np.argsort(ids)
-    while True:
-        new = low.copy()
-        np.minimum.at(new, i, low[j])
-        np.minimum.at(new, j, new[i])
-        new = np.minimum(new, new[order[np.searchsorted(ids, new, sorter=order)]])
-        if (new == low).all():
-            return low
-        low = new
-
-
 def near_vectors(embeddings: DataFrame, cosine: float = COSINE, tile_rows: int = TILE_ROWS) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``embeddings``.
 
@@ -188,12 +175,12 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE, tile_rows: int =
                     ids, j = np.concatenate(ids), j + len(ids[0])
                 some = links > 0
                 yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some].astype(np.int64)),
-                                                  pa.array(_stars(ids, i, j)[some])], ["id", "links", "other"])
+                                                  pa.array(stars(ids, i, j)[some])], ["id", "links", "other"])
 
     found = stored(meet.join(side("a", "tile", "ids", "weights", "units").drop("label", "size"), "tile_a")
                    .join(side("b", "tile", "ids", "weights", "units").drop("label", "size"), "tile_b")
                    .repartition(shuffle_partitions(embeddings), "tile_a", "tile_b")
-                   .mapInArrow(compare, "id long, links long, other long"), "vector_links")
+                   .mapInArrow(compare, "id long, links long, other long"), "vector_links", batch_rows=4)
     group = components(found.where("id <> other"), "id", "other")
     linked = classes.select("label", "name", "id", "weight") \
         .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(group, "id", "left") \

@@ -22,9 +22,19 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
                             F.col("text").cast("string").alias("text"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written under the shared checkpoint folder and read back."""
-    return materialize(df, df.sparkSession, name)
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
+    """``df`` written under the shared checkpoint folder and read back.
+
+    ``batch_rows`` is how many rows reach Python at a time, for rows that are large.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = df.sparkSession.conf.get(setting)
+    if batch_rows:
+        df.sparkSession.conf.set(setting, batch_rows)
+    try:
+        return materialize(df, df.sparkSession, name)
+    finally:
+        df.sparkSession.conf.set(setting, before)
 
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ found by a multi-index join: cut into ``CHUNKS`` chunks, two such signatures mus
 with at most one differing lane, so each chunk is indexed once for every lane left out.  Pairs
 that meet are confirmed on their full sets.
 
-Documents with the same set are one class from the start.  Within an index entry each class is
-first compared with the smallest one only; what that leaves apart is then compared pair by pair.
-A large group of near copies so costs one comparison a member, not one a pair.
+Documents with the same set are one class from the start.  Classes that the index leads to each
+other form a cluster.  All of a cluster is first compared with its pivot, the class that most
+entries point to.  Only those that differ from the pivot are then compared with all others, in
+tiles that return no pairs but the smallest id each class is linked to.  A large group of near
+copies so costs about one comparison a member.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from ranklab.llm.frames import components, ids_and_texts, stored, table
 
 WORDS = 5
 PERCENT = 80
+TILE_ROWS, TILE_BYTES = 512, 1 << 22
 LANES = 32
 CHUNKS = 7
 MAX_DISTANCE = 2 * CHUNKS - 1
@@ -116,16 +119,13 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     members = entries.select("id").union(entries.select(F.col("lead").alias("id"))).distinct()
     sets_of = _sets_of(docs, members, words)
 
-    stars = entries.where("id > lead").groupBy("id").agg(F.min("lead").alias("other"))
-    links = stored(_confirmed(stars, sets_of, percent), "near_links")
-    group = components(links, "id", "other")
-    known = entries.join(group, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    apart = stored(known.join(known.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-                              .where("a < b").select("key"), "key"), "apart")
-    pairs = apart.join(apart.select("key", F.col("id").alias("other"), F.col("component").alias("theirs")), "key") \
-        .where("id > other and component <> theirs").select("id", "other").distinct() \
-        .join(stars, ["id", "other"], "left_anti")
-    links = links.unionByName(_confirmed(pairs, sets_of, percent))
+    cluster = components(entries, "id", "lead")
+    popular = entries.groupBy("lead").count().join(cluster, F.col("lead") == cluster.id) \
+        .groupBy("component").agg(F.max_by("lead", F.struct("count", "lead")).alias("pivot"))
+    clusters = stored(cluster.join(popular, "component").select("id", "pivot"), "near_clusters")
+    links = stored(_confirmed(clusters.where("id <> pivot").select("id", F.col("pivot").alias("other")), sets_of, percent), "near_links", batch_rows=500)
+    apart = clusters.where("id <> pivot").join(links.select("id"), "id", "left_anti")
+    links = links.unionByName(_compared(apart, clusters, sets_of, percent))
     group = components(links, "id", "other")
 
     named = classes.join(group, "id", "left").select("name", F.coalesce("component", "id").alias("component"))
@@ -171,6 +171,49 @@ def _confirmed(pairs: DataFrame, sets_of: DataFrame, percent: int) -> DataFrame:
         .mapInArrow(compare, "id long, other long")
 
 
+def _compared(some: DataFrame, clusters: DataFrame, sets_of: DataFrame, percent: int) -> DataFrame:
+    """Links ``id``, ``other`` that join ``some`` with whatever they are near to in their cluster."""
+    some = stored(some, "near_apart")
+    open_ = clusters.join(some.select("pivot").distinct(), "pivot", "left_semi").join(sets_of, "id")
+    sized = stored(open_, "near_open")
+    tiles = sized.groupBy("pivot").agg(F.greatest(F.ceil(F.sum(F.octet_length("shingles")) / TILE_BYTES),
+                                                  F.ceil(F.count("*") / TILE_ROWS)).alias("tiles"))
+    tiled = sized.join(tiles, "pivot").withColumn("tile", F.expr("pmod(xxhash64(id), tiles)"))
+    pack = lambda df, ids, sets: df.groupBy("pivot", "tile").agg(
+        F.collect_list(F.struct("id", "shingles")).alias("own")).select("pivot", F.col("own.id").alias(ids), F.col("own.shingles").alias(sets))
+    pairs = pack(tiled.join(some.select("id"), "id", "left_semi"), "ids_a", "sets_a").join(pack(tiled, "ids_b", "sets_b"), "pivot")
+
+    def compare(batches):
+        for batch in batches:
+            for ids_a, sets_a, ids_b, sets_b in zip(*(batch.column(c).to_pylist() for c in ("ids_a", "sets_a", "ids_b", "sets_b")), strict=True):
+                i, j = _near(sets_a, sets_b, percent)
+                ids = np.array(ids_a + ids_b, np.int64)
+                other = arrays.stars(ids, i, j + len(ids_a))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[ids != other]), pa.array(other[ids != other])], ["id", "other"])
+
+    return stored(pairs.select("ids_a", "sets_a", "ids_b", "sets_b").mapInArrow(compare, "id long, other long"), "near_compared", batch_rows=4)
+
+
+def _near(some: list[bytes], others: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``some`` are near which of ``others``, from the counts of shingles they share."""
+    sizes = [np.array([len(x) // 8 for x in side]) for side in (some, others)]
+    hashes = np.frombuffer(b"".join(some + others), np.uint64)
+    row = np.repeat(np.arange(len(some) + len(others)), np.concatenate(sizes))
+    names, column, many = np.unique(hashes, return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    keep = many[column] > 1
+    column, row = column[keep], row[keep]
+    column = np.cumsum(np.diff(column, prepend=column[:1]) != 0) if len(column) else column
+    shared = np.zeros((len(some), len(others)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        low, high = np.searchsorted(column, [at, at + 2048])
+        has = np.zeros((len(some) + len(others), 2048), np.float32)
+        has[row[low:high], column[low:high] - at] = 1
+        shared += has[:len(some)] @ has[len(some):].T
+    return np.nonzero(100 * shared >= percent * (sizes[0][:, None] + sizes[1] - shared))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near duplicates: three-word shingles, 85 % in common."""
     return near_duplicates(table(spark, root, "documents"), words=3, percent=85)
