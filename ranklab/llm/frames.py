@@ -52,7 +52,7 @@ def components(edges: DataFrame, a: str = "a", b: str = "b", name: str = "compon
     neighbour comes from a map-side combined minimum, so a node with very many neighbours is
     not gathered in one task.
     """
-    edges = stored(_links(edges, F.col(a), F.col(b)), name)
+    edges = _links(edges, F.col(a), F.col(b))
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklab.llm import arrays, repeats
-from ranklab.llm.frames import components, ids_and_texts, stored, table
+from ranklab.llm.frames import components, ids_and_texts, shuffle_partitions, stored, table
 
 WORDS = 5
 PERCENT = 80
@@ -179,9 +179,9 @@ def _compared(some: DataFrame, clusters: DataFrame, sets_of: DataFrame, percent:
     tiles = sized.groupBy("pivot").agg(F.greatest(F.ceil(F.sum(F.octet_length("shingles")) / TILE_BYTES),
                                                   F.ceil(F.count("*") / TILE_ROWS)).alias("tiles"))
     tiled = sized.join(tiles, "pivot").withColumn("tile", F.expr("pmod(xxhash64(id), tiles)"))
-    pack = lambda df, ids, sets: df.groupBy("pivot", "tile").agg(
-        F.collect_list(F.struct("id", "shingles")).alias("own")).select("pivot", F.col("own.id").alias(ids), F.col("own.shingles").alias(sets))
-    pairs = pack(tiled.join(some.select("id"), "id", "left_semi"), "ids_a", "sets_a").join(pack(tiled, "ids_b", "sets_b"), "pivot")
+    pack = lambda df, side: df.groupBy("pivot", "tile").agg(
+        F.collect_list(F.struct("id", "shingles")).alias("own")).select("pivot", F.col("tile").alias(f"tile_{side}"), F.col("own.id").alias(f"ids_{side}"), F.col("own.shingles").alias(f"sets_{side}"))
+    pairs = pack(tiled.join(some.select("id"), "id", "left_semi"), "a").join(pack(tiled, "b"), "pivot")
 
     def compare(batches):
         for batch in batches:
@@ -191,6 +191,8 @@ def _compared(some: DataFrame, clusters: DataFrame, sets_of: DataFrame, percent:
                 other = arrays.stars(ids, i, j + len(ids_a))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[ids != other]), pa.array(other[ids != other])], ["id", "other"])
 
+    # One cluster's pairs of tiles spread over all tasks.
+    pairs = pairs.repartition(shuffle_partitions(sets_of), "pivot", "tile_a", "tile_b")
     return stored(pairs.select("ids_a", "sets_a", "ids_b", "sets_b").mapInArrow(compare, "id long, other long"), "near_compared", batch_rows=4)
 
 
