@@ -34,6 +34,7 @@ def _local_pass(group_cols: list[str], sum_cols: list[str], position_col: str,
     def run(batches):
         import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
@@ -45,13 +46,16 @@ def _local_pass(group_cols: list[str], sum_cols: list[str], position_col: str,
             if n == 0:
                 continue
             if group_cols:
-                keys = batch.select(group_cols).to_pandas()
-                shifted = keys.shift(1)
-                differs = ((keys != shifted) & ~(keys.isna() & shifted.isna())).any(axis=1)
-                change = differs.to_numpy().copy()
-                first_key = tuple(None if v != v else v for v in keys.iloc[0].tolist())
+                # Arrow values keep large integers exact beside NULLs.
+                change = np.zeros(n, dtype=bool)
+                for col in group_cols:
+                    key = batch.column(col)
+                    differs = pc.not_equal(key[1:], key[:-1]).fill_null(False)
+                    one_null = pc.xor(key[1:].is_null(), key[:-1].is_null())
+                    change[1:] |= pc.or_(differs, one_null).to_numpy(zero_copy_only=False)
+                first_key, last_key = (tuple(batch.column(c)[i].as_py() for c in group_cols)
+                                       for i in (0, n - 1))
                 change[0] = prev_key is None or first_key != prev_key
-                last_key = tuple(None if v != v else v for v in keys.iloc[-1].tolist())
             else:
                 change = np.zeros(n, dtype=bool)
                 change[0] = prev_key is None

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranklab.operators.ordering import running_totals
+from ranklab.session import materialize
 
 HASH_RANGE = float(2 ** 32)
 
@@ -53,7 +54,8 @@ def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.
     holding most rows is still spread over many tasks.
     """
     ranked = ranked_within(df, [key], [label], seed)
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
+    # Stored, so that the planner sees how small it is and no label's rows are shuffled.
+    sizes = materialize(df.groupBy(label).agg(F.count(F.lit(1)).alias("_size")), df.sparkSession, "label_sizes")
     sizes = sizes.withColumnRenamed(label, "_label")
     joined = ranked.join(sizes, on=ranked[label].eqNullSafe(sizes["_label"]), how="left") \
         .drop("_label")

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from ranklab.session import materialize
 from pyspark.sql import types as T
 
 from ranklab.operators.ordering import running_totals
@@ -90,11 +92,10 @@ def centered_deviations(df: DataFrame, value: str, group_cols: Sequence[str],
                         exponent: float = 2.0) -> DataFrame:
     """(x - group mean)^exponent beside each non-NULL value.
 
-    The group means are a small aggregate joined back on the group key (NULL
-    keys match each other); adaptive execution broadcasts it when small and
-    splits a hot group's partition otherwise.
+    The group means are stored and joined back on the group key (NULL keys match
+    each other), so the planner knows their size and a hot group isn't shuffled.
     """
-    means = df.groupBy(*group_cols).agg(F.avg(value).alias("_mean"))
+    means = materialize(df.groupBy(*group_cols).agg(F.avg(value).alias("_mean")), df.sparkSession, "group_means")
     rows = df.where(F.col(value).isNotNull())
     if group_cols:
         cond = [rows[c].eqNullSafe(means[c]) for c in group_cols]

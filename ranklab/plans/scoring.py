@@ -64,6 +64,13 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
                        metrics.roc_auc(scored), cols)
 
 
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """ROC points of the scores, one per distinct score, per group and over all rows."""
+    scored = _scored(spark, root)
+    cols = ["threshold", "false_positive_rate", "true_positive_rate"]
+    return _with_scope(metrics.roc_curve(scored, group_cols=["group_id"]), metrics.roc_curve(scored), cols)
+
+
 def grouped_auc(spark: SparkSession, root: str) -> DataFrame:
     """Mean per-group AUC over groups holding both labels."""
     return metrics.grouped_auc(_scored(spark, root), group_cols=["group_id"])
@@ -316,6 +323,16 @@ FROM all_counts, all_pairs"""
 GROUPED_AUC_SQL = _AUC_CTE + """
 SELECT avg(auc) AS grouped_auc, count(auc) AS groups FROM per_group"""
 
+ROC_CURVE_SQL = _SCORED_CTE + """,
+scoped AS (SELECT 'group' AS scope, group_id, label, score FROM scored
+           UNION ALL SELECT 'all', NULL, label, score FROM scored),
+counts AS (SELECT scope, group_id, score, count(*) FILTER (label = 1) AS pos, count(*) FILTER (label = 0) AS neg
+           FROM scoped GROUP BY ALL)
+SELECT scope, group_id, score AS threshold,
+       sum(neg) OVER above / nullif(sum(neg) OVER whole, 0) AS false_positive_rate,
+       sum(pos) OVER above / nullif(sum(pos) OVER whole, 0) AS true_positive_rate
+FROM counts WINDOW above AS (PARTITION BY scope, group_id ORDER BY score DESC), whole AS (PARTITION BY scope, group_id)"""
+
 ACCURACY_SQL = _SCORED_CTE + """,
 hits AS (SELECT *, CASE WHEN (CASE WHEN score > 0.5 THEN 1 ELSE 0 END) = label
                         THEN 1.0 ELSE 0.0 END AS hit FROM scored)
