@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ranklab.llm import arrays, repeats
 from ranklab.llm.frames import shuffle_partitions, stored
 
-RECORDS_AT_ONCE = 1 << 20
+RECORDS_AT_ONCE = 1 << 19
 SPANS = "doc_id long, start long, many long, source_id long, source_start long, bucket long"
 SPAN_COLUMNS = [x.split()[0] for x in SPANS.split(", ")]
 BLOBS = "owner int, buckets binary, docs binary, starts binary, many binary, split binary"
@@ -113,7 +113,7 @@ def _span_rows(spans: list[np.ndarray], refine: np.ndarray) -> pa.RecordBatch:
          pa.concat_arrays([pa.nulls(len(first), pa.int64()), pa.array(refine.view(np.int64))])], SPAN_COLUMNS)
 
 
-def _matched(docs: DataFrame, kind: Windows, records_of: Callable, columns: int, last_step: bool) -> DataFrame:
+def _matched(docs: DataFrame, kind: Windows, records_of: Callable, last_step: bool) -> DataFrame:
     """Spans (and buckets to refine) from the records that ``records_of()`` makes of each batch."""
     owners = shuffle_partitions(docs)
     types = (np.uint64, np.int64, np.int64, np.int64, np.int8)
@@ -161,7 +161,7 @@ def _matched(docs: DataFrame, kind: Windows, records_of: Callable, columns: int,
                     kept.append([np.frombuffer(x, t) for x, t in zip(blobs, types, strict=True)])
         if kept:
             records = [np.concatenate(x) for x in zip(*kept, strict=True)]
-            records[0] = records[0].reshape(-1, columns)
+            records[0] = records[0].reshape(-1, 2)
             yield _span_rows(*_settle(kind, records, last_step, True)[:2])
 
     # Spans that a task has settled itself go anywhere; records go to the owner of their bucket.
@@ -185,11 +185,11 @@ def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
         for ids, units, (text, start, many, bucket, whole, _) in texts_of(batch):
             yield np.stack([bucket, whole], axis=1), ids[text], start - units[text], many, np.zeros(len(text), np.int8)
 
-    found = stored(_matched(docs, kind, lambda: runs, 2, False), "repeated_runs")
+    found = stored(_matched(docs, kind, lambda: runs, False), "repeated_runs")
     refine = found.where("bucket is not null").select("bucket")
     split = docs.sparkSession.sparkContext.broadcast(repeats.build(
         refine, lambda batch: batch.column("bucket").to_numpy().view(np.uint64), repeats.filter_bits(refine.count())))
-    later = [*range(0, kind.width - kind.gram, kind.gram), kind.width - kind.gram]
+    later = [*range(kind.gram, kind.width - kind.gram, kind.gram), kind.width - kind.gram]
 
     def windows_of_task():
         # Equal runs are settled, so only the first of them, by doc_id and place, is looked into.
@@ -206,11 +206,15 @@ def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
                         first[name] = place
                 some = some[np.array(new, bool)]
                 at, text = arrays.within(start[some], many[some]), np.repeat(text[some], many[some])
-                yield np.stack([grams[at + x] for x in later], axis=1), ids[text], at - units[text], \
+                name = grams[at]
+                for offset in later:
+                    name = arrays.mix(name * np.uint64(0x9E3779B97F4A7C15) + grams[at + offset])
+                # Under the bucket of its run a window meets its equals, and its neighbours stay close.
+                yield np.stack([np.repeat(bucket[some], many[some]), name], axis=1), ids[text], at - units[text], \
                     np.ones(len(at), np.int64), np.zeros(len(at), np.int8)
         return windows
 
-    edges = stored(_matched(docs, kind, windows_of_task, len(later), True), "repeated_edges")
+    edges = stored(_matched(docs, kind, windows_of_task, True), "repeated_edges")
     return found.where("bucket is null").unionByName(edges).drop("bucket")
 
 
