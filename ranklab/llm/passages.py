@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ranklab.llm import arrays, repeats
 from ranklab.llm.frames import shuffle_partitions, stored
 
-RECORDS_AT_ONCE = 1 << 19
+RECORDS_AT_ONCE = 1 << 18
 SPANS = "doc_id long, start long, many long, source_id long, source_start long, bucket long"
 SPAN_COLUMNS = [x.split()[0] for x in SPANS.split(", ")]
 BLOBS = "owner int, buckets binary, docs binary, starts binary, many binary, split binary"
