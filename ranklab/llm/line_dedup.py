@@ -3,7 +3,7 @@
 A line's key is the line without white space at its ends and with A-Z lower-cased.  Two Bloom
 filters, of keys seen once and of keys seen again, are filled from all lines.  Only lines that
 the second filter reports are shuffled: grouping by the whole key confirms them and chooses
-the smallest ``doc_id``.  Documents without such a line are finished where they are read.
+the smallest ``doc_id``.  Documents that lose nothing are finished where they are read.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklab.llm import repeats
-from ranklab.llm.frames import ids_and_texts, table
+from ranklab.llm.frames import ids_and_texts, stored, table
 
 MIN_CHARACTERS = 10
 BYTES_A_LINE = 160  # only sizes the filters
@@ -38,76 +38,75 @@ def _keys(text: bytes, least: int) -> Iterator[tuple[int, bytes]]:
             yield number, key
 
 
+def _name(key: bytes) -> bytes:
+    return xxhash.xxh3_128_digest(key)
+
+
 def repeated_lines(documents: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataFrame:
-    """The documents with the numbers of the lines to drop: ``doc_id``, ``text``, ``drop``.
+    """The documents with the lines that they lose: ``doc_id``, ``text``, ``drop``.
 
-    ``drop`` is null where nothing is dropped.  Rows that share a ``doc_id`` are one document;
-    rows without one are never compared and lose nothing.  A null text counts as empty.
+    ``drop`` holds 128-bit names of keys and is null where nothing is dropped.  Rows that share a
+    ``doc_id`` are one document; rows without one are never compared and lose nothing.  A null
+    text counts as empty.
     """
     docs = ids_and_texts(documents)
 
-    def hashes_of(batch):
+    def keys_of(batch) -> tuple[list[int], list[bytes], np.ndarray]:
         # A document's own repeats don't make a line shared.
-        own = [{xxhash.xxh3_64_intdigest(k) for _, k in _keys(t, min_characters)}
-               for i, t in _texts(batch) if i is not None]
-        return np.fromiter((h for x in own for h in x), np.uint64)
+        own = [(i, k) for i, t in _texts(batch) if i is not None for k in {k for _, k in _keys(t, min_characters)}]
+        ids, keys = zip(*own, strict=True) if own else ((), ())
+        return ids, keys, np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
 
     expected = repeats.text_bytes(docs) // BYTES_A_LINE
     seen = docs.sparkSession.sparkContext.broadcast(
-        repeats.build(docs, hashes_of, repeats.filter_bits(expected)))
-
-    def suspects(text: bytes) -> dict[bytes, list[int]]:
-        lines = list(_keys(text, min_characters))
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(k) for _, k in lines), np.uint64, len(lines))
-        found: dict[bytes, list[int]] = {}
-        for at in np.flatnonzero(seen.value.repeated(hashes)).tolist():
-            found.setdefault(lines[at][1], []).append(lines[at][0])
-        return found
+        repeats.build(docs, lambda batch: keys_of(batch)[2], repeats.filter_bits(expected)))
 
     def suspected_lines(batches):
         for batch in batches:
-            rows = [(i, k, n) for i, t in _texts(batch) if i is not None for k, n in suspects(t).items()]
-            ids, keys, numbers = zip(*rows, strict=True) if rows else ((), (), ())
+            ids, keys, hashes = keys_of(batch)
+            found = np.flatnonzero(seen.value.repeated(hashes)).tolist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(keys, pa.binary()), pa.array(numbers, pa.list_(pa.int32()))],
-                ["doc_id", "key", "numbers"])
-
-    def documents_with(suspected: bool):
-        def choose(batches):
-            for batch in batches:
-                yield batch.filter(pa.array([(i is not None and bool(suspects(t))) == suspected
-                                             for i, t in _texts(batch)], pa.bool_()))
-        return docs.mapInArrow(choose, docs.schema)
-
-    lines = docs.mapInArrow(suspected_lines, "doc_id long, key binary, numbers array<int>")
-    shared = lines.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
-        .where("first < last")
-    drop = lines.join(shared, "key").where("doc_id > first") \
-        .groupBy("doc_id").agg(F.flatten(F.collect_list("numbers")).alias("drop"))
-    return documents_with(False).withColumn("drop", F.lit(None).cast("array<int>")) \
-        .unionByName(documents_with(True).join(drop, "doc_id", "left"))
-
-
-def remove_repeated_lines(documents: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataFrame:
-    """``doc_id``, the remaining ``text``, ``n_lines`` before and ``n_dropped``, and its SHA-256."""
+                [pa.array([ids[n] for n in found], pa.int64()), pa.array([keys[n] for n in found], pa.binary()),
+                 pa.array([_name(keys[n]) for n in found], pa.binary())], ["doc_id", "key", "name"])
+
+    lines = stored(docs.mapInArrow(suspected_lines, "doc_id long, key binary, name binary"), "suspected_lines")
+    # Stored apart, both sides of the join are shuffled by themselves, so a line of very many
+    # documents is split over tasks.
+    shared = stored(lines.groupBy("key", "name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                    .where("first < last").select("name", "first"), "shared_lines")
+    drop = lines.select("doc_id", "name").join(shared, "name").where("doc_id > first") \
+        .groupBy("doc_id").agg(F.collect_set("name").alias("drop"))
+    return repeats.join_few(docs, stored(drop, "dropped_lines"))
+
+
+def remove_repeated_lines(documents: DataFrame, min_characters: int = MIN_CHARACTERS,
+                          with_text: bool = True) -> DataFrame:
+    """``doc_id``, the remaining ``text``, ``n_lines`` before and ``n_dropped``, and its SHA-256.
+
+    Without ``with_text`` the texts stay in the tasks, which is all that counting needs.
+    """
     def clean(batches):
         for batch in batches:
             texts, lines, dropped = [], [], []
             for (_, text), drop in zip(_texts(batch), batch.column("drop").to_pylist(), strict=True):
-                parts, gone = text.split(b"\n"), set(drop or ())
-                texts.append(b"\n".join(x for n, x in enumerate(parts) if n not in gone) if gone else text)
-                lines.append(len(parts))
+                lines.append(text.count(b"\n") + 1)
+                gone = set()
+                if drop:
+                    names = set(drop)
+                    gone = {n for n, key in _keys(text, min_characters) if _name(key) in names}
+                    text = b"\n".join(x for n, x in enumerate(text.split(b"\n")) if n not in gone)
+                texts.append(text)
                 dropped.append(len(gone))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()),
-                 pa.array(lines, pa.int64()), pa.array(dropped, pa.int64()),
-                 pa.array([hashlib.sha256(x).hexdigest() for x in texts])],
-                ["doc_id", "text", "n_lines", "n_dropped", "kept_sha256"])
+                [batch.column("doc_id"), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64()),
+                 pa.array([hashlib.sha256(x).hexdigest() for x in texts], pa.string()),
+                 *[pa.array(texts, pa.binary()).cast(pa.string())] * with_text],
+                ["doc_id", "n_lines", "n_dropped", "kept_sha256"] + ["text"] * with_text)
 
     return repeated_lines(documents, min_characters).mapInArrow(
-        clean, "doc_id long, text string, n_lines long, n_dropped long, kept_sha256 string")
+        clean, "doc_id long, n_lines long, n_dropped long, kept_sha256 string" + ", text string" * with_text)
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document: how many lines it has and loses, and a digest of what is left."""
-    return remove_repeated_lines(table(spark, root, "documents")).drop("text")
+    return remove_repeated_lines(table(spark, root, "documents"), with_text=False)
