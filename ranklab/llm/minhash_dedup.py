@@ -176,12 +176,21 @@ def _compared(some: DataFrame, clusters: DataFrame, sets_of: DataFrame, percent:
     some = stored(some, "near_apart")
     open_ = clusters.join(some.select("pivot").distinct(), "pivot", "left_semi").join(sets_of, "id")
     sized = stored(open_, "near_open")
-    tiles = sized.groupBy("pivot").agg(F.greatest(F.ceil(F.sum(F.octet_length("shingles")) / TILE_BYTES),
-                                                  F.ceil(F.count("*") / TILE_ROWS)).alias("tiles"))
+    tiles = stored(sized.groupBy("pivot").agg(F.greatest(F.ceil(F.sum(F.octet_length("shingles")) / TILE_BYTES),
+                                                         F.ceil(F.count("*") / TILE_ROWS)).alias("tiles")), "near_tile_counts")
     tiled = sized.join(tiles, "pivot").withColumn("tile", F.expr("pmod(xxhash64(id), tiles)"))
-    pack = lambda df, side: df.groupBy("pivot", "tile").agg(
-        F.collect_list(F.struct("id", "shingles")).alias("own")).select("pivot", F.col("tile").alias(f"tile_{side}"), F.col("own.id").alias(f"ids_{side}"), F.col("own.shingles").alias(f"sets_{side}"))
-    pairs = pack(tiled.join(some.select("id"), "id", "left_semi"), "a").join(pack(tiled, "b"), "pivot")
+
+    def pack(df: DataFrame, side: str) -> DataFrame:
+        # Dealt by tile, so that no task gathers a whole cluster.
+        own = df.repartition(shuffle_partitions(sets_of), "pivot", "tile").groupBy("pivot", "tile") \
+            .agg(F.collect_list(F.struct("id", "shingles")).alias("own"))
+        return stored(own.select("pivot", F.col("tile").alias(f"tile_{side}"), F.col("own.id").alias(f"ids_{side}"),
+                                 F.col("own.shingles").alias(f"sets_{side}")), "near_tiles")
+
+    a, b = pack(tiled.join(some.select("id"), "id", "left_semi"), "a"), pack(tiled, "b")
+    # Tiles meet by their numbers; their sets follow each pair.
+    pairs = a.select("pivot", "tile_a").join(b.select("pivot", "tile_b"), "pivot") \
+        .join(a, ["pivot", "tile_a"]).join(b, ["pivot", "tile_b"])
 
     def compare(batches):
         for batch in batches:
