@@ -6,32 +6,120 @@ an A-star search keeps sets of paths that share a beginning, each with the large
 value in it.  The best set gives up its best path and falls into the sets of paths that leave
 it at each step.
 
-The lattice falls apart between words, as pieces hold spaces at their start only.  A worker
-keeps the lattices of the words that it has met.
+Many texts are searched side by side, each round taking every text's best set.  The lattice falls
+apart between words, as pieces hold spaces at their start only, so words are walked side by side
+too, and equal words share one lattice.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 import os
-import random
-import re
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ranklab.llm import arrays
 from ranklab.llm.frames import table
 
 SAMPLES = 3
-CACHED_WORDS = 1 << 17
-LONGEST_WORD = 1000  # a longer one is cut, so its lattice stays small
-SPACE = "▁"
-WORD = re.compile(f"{SPACE}{{0,{LONGEST_WORD}}}[^{SPACE}]{{1,{LONGEST_WORD}}}|{SPACE}{{1,{LONGEST_WORD}}}")
-LITERAL_SPACE = "\ud800"  # stands for a SPACE sign of the text itself; no text can hold it
+TEXT_CHARS = 1 << 20  # texts are searched together up to about this size
+LONGEST_WORD = 1000  # a longer one is cut, so that no walk takes more steps
+SPACE, LITERAL_SPACE = ord("▁"), 0xD800  # the second stands for a SPACE sign of the text itself; no text can hold it
+CODE_BITS = 21
+LEAST = 1e-17  # what is left of a chance that rounds to one
+
+
+class Lattice:
+    """The words of some texts, and for every place in them the ways on with their chances.
+
+    Ways of one place lie together: ``ways[p]`` of them from ``first[p]``.  Equal words share the
+    places of the first one, to which ``same`` leads.
+    """
+
+    def __init__(self, sampler: SubwordSampler, codes: np.ndarray, edges: np.ndarray):
+        size = len(codes)
+        place = np.arange(size)
+        starts = codes == SPACE
+        starts[1:] &= codes[:-1] != SPACE
+        starts[edges[edges < size]] = True
+        starts |= (place - np.maximum.accumulate(np.where(starts, place, 0))) % LONGEST_WORD == 0
+        self.starts = np.flatnonzero(starts)
+        ends = np.append(self.starts[1:], size)
+        word = np.cumsum(starts) - 1
+        self.end = ends[word]
+        hashes = arrays.Ranges(arrays.mix(codes.astype(np.uint64) + np.uint64(1))).hash(self.starts, ends)
+        _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
+        self.same = place + (self.starts[one[which]] - self.starts)[word]
+        if (self.same >= size).any() or (codes[self.same] != codes).any():  # different words with one hash
+            self.same = place
+        self._find_ways(sampler, codes, np.flatnonzero(self.same == place))
+        self._weigh_ways(size)
+
+    def _find_ways(self, sampler: SubwordSampler, codes: np.ndarray, places: np.ndarray) -> None:
+        found, spellings, at, node, long = [], [], places, np.zeros(len(places), np.int64), 0
+        while len(at):
+            key = node << CODE_BITS | codes[at + long]
+            spot = np.searchsorted(sampler.keys, key)
+            known = sampler.keys[spot] == key
+            node, long = sampler.nodes[spot], long + 1
+            piece = np.where(known, sampler.piece[node], -1)
+            if long == 1:  # a character without a piece of its own is spelled in bytes
+                other = piece < 0
+                spelled, which = np.unique(codes[at[other]], return_inverse=True)
+                spellings = [[sampler.bytes[b] for b in chr(c if c != LITERAL_SPACE else SPACE).encode()] for c in spelled.tolist()]
+                piece[other] = len(sampler.weight) + which
+            has = piece >= 0
+            found.append((at[has], piece[has], np.full(has.sum(), long)))
+            known &= at + long < self.end[at]
+            at, node = at[known], node[known]
+        lengths = np.array([len(x) for x in spellings], np.int64)
+        self.weight = np.append(sampler.weight, -math.log(len(sampler.weight)) * lengths)
+        # The ids that each piece or spelling stands for.
+        self.ids = np.append(np.arange(len(sampler.weight)), [i for x in spellings for i in x]).astype(np.int32)
+        self.many_ids = np.append(np.ones(len(sampler.weight), np.int64), lengths)
+        # Ways go by how far from the end of their word they start, then by place, long ones first.
+        at, self.piece, self.long = (np.concatenate(x) for x in zip(*reversed(found), strict=True)) if found else [np.empty(0, np.int64)] * 3
+        order = np.argsort((self.end[at] - at) * len(codes) + at, kind="stable")
+        self.at, self.piece, self.long = at[order], self.piece[order], self.long[order]
+
+    def _weigh_ways(self, size: int) -> None:
+        new = np.flatnonzero(np.diff(self.at, prepend=-1))
+        self.first, self.ways = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        self.first[self.at[new]] = new
+        self.ways[self.at[new]] = np.diff(np.append(new, len(self.at)))
+        to, away = self.at + self.long, self.end[self.at] - self.at
+        rest, self.log = np.zeros(size + 1), self.weight[self.piece]
+        levels = np.append(np.flatnonzero(np.diff(away, prepend=-1)), len(away))
+        bounds = np.searchsorted(new, levels)
+        for low, high, a, b in zip(levels[:-1], levels[1:], bounds[:-1], bounds[1:], strict=True):
+            own, many = new[a:b] - low, self.ways[self.at[new[a:b]]]
+            log = self.log[low:high] + np.where(self.long[low:high] < away[low], rest[to[low:high]], 0)
+            top = np.maximum.reduceat(log, own)
+            total = top + np.log(np.add.reduceat(np.exp(log - np.repeat(top, many)), own))
+            rest[self.at[new[a:b]]] = total
+            self.log[low:high] = log - np.repeat(total, many)
+        self.chance = np.append(np.exp(self.log), 0)  # the last stands for no way
+
+    def choose(self, place: np.ndarray, draw: np.ndarray, barred: np.ndarray | None = None) -> np.ndarray:
+        """One way on from each place by chance, none of the ``barred`` ones."""
+        way = self.first[self.same[place]]
+        last = way + self.ways[self.same[place]] - 1
+        point = draw * (1 if barred is None else 1 - self.chance[barred].sum(1))
+        chosen, open_ = way.copy(), np.arange(len(way))
+        while len(open_):
+            now = way[open_]
+            free = np.ones(len(now), bool) if barred is None else (barred[open_] != now[:, None]).all(1)
+            chosen[open_[free]] = now[free]
+            point[open_[free]] -= self.chance[now[free]]
+            way[open_] += 1
+            open_ = open_[~(free & (point[open_] < 0)) & (now < last[open_])]
+        return chosen
 
 
 class SubwordSampler:
@@ -40,99 +128,121 @@ class SubwordSampler:
     def __init__(self, model: bytes):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = pieces.get_piece_size()
-        scores = [pieces.get_score(i) for i in range(size)]
-        ranks = min(scores) < -1000
-        constant = math.log(size) + 0.58
-        self.weight = [-math.log((1 - s) * constant) if ranks else s for s in (max(s, -1e6) for s in scores)]
-        usable = [i for i in range(size) if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i))]
-        self.ids = {pieces.id_to_piece(i): i for i in usable}
-        self.texts = {i: pieces.id_to_piece(i) for i in usable}
+        scores = np.maximum([pieces.get_score(i) for i in range(size)], -1e6)
+        self.weight = -np.log((1 - scores) * (math.log(size) + 0.58)) if scores.min() < -1000 else scores
+        self.texts = {i: pieces.id_to_piece(i) for i in range(size) if not (
+            pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i))}
         self.bytes = [pieces.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_of = {i: b for b, i in enumerate(self.bytes)}
-        self.longest = max(map(len, self.ids))
-        self.lattices: dict[str, list] = {}
-
-    def lattice(self, word: str) -> list:
-        """For every place the ways on: chance, log chance, next place and piece ids."""
-        found = self.lattices.get(word)
-        if found is not None:
-            return found
-        size = len(word)
-        rest, ways = [0.0] * (size + 1), [None] * size
-        for at in range(size - 1, -1, -1):
-            out = []
-            for end in range(at + 1, min(size, at + self.longest) + 1):
-                piece = self.ids.get(word[at:end])
-                if piece is not None:
-                    out.append((self.weight[piece] + rest[end], end, (piece,)))
-            if not out or out[0][1] > at + 1:  # a character without a piece of its own is spelled in bytes
-                own = (word[at] if word[at] != LITERAL_SPACE else SPACE).encode("utf-8", "replace")
-                out.append((-math.log(len(self.weight)) * len(own) + rest[at + 1], at + 1, tuple(self.bytes[b] for b in own)))
-            top = max(out)[0]
-            rest[at] = top + math.log(sum(math.exp(w - top) for w, _, _ in out))
-            ways[at] = [(math.exp(w - rest[at]), w - rest[at], end, ids) for w, end, ids in out]
-        if len(self.lattices) >= CACHED_WORDS:
-            self.lattices.clear()
-        self.lattices[word] = ways
-        return ways
-
-    def sample(self, text: str, count: int, seed: str) -> list[tuple[list[int], float, float]]:
-        """Up to ``count`` different segmentations: ids, log probability and chance of inclusion."""
-        words = [self.lattice(w) for w in WORD.findall(SPACE + text.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE))] if text else []
-        draw = random.Random(seed).random
-        gumbel = lambda: -math.log(-math.log(draw() or 1e-300) or 1e-300)
-        # A set: minus its largest value, a number against ties, the steps it begins with, and the ways not to take next.
-        number, sets, found = 0, [(-gumbel(), 0, [], frozenset())], []
-        while sets and len(found) < count:
-            best, _, steps, barred = heapq.heappop(sets)
-            begun = len(steps)
-            steps = list(steps)
-            word, at = steps[-1][2:4] if steps else (0, 0)
-            while word < len(words):
-                ways = words[word]
-                if at == len(ways):
-                    word, at = word + 1, 0
-                    continue
-                own = ways[at]
-                which = 0
-                if len(own) > 1:
-                    bars = barred if len(steps) == begun else ()
-                    point = draw() * (1 - sum(own[b][0] for b in bars))
-                    for which, way in enumerate(own):
-                        if which not in bars:
-                            last, point = which, point - way[0]
-                            if point < 0:
-                                break
-                    which = last
-                steps.append((own, which, word, own[which][2]))
-                at = own[which][2]
-            # Each set that leaves the path has log chance m; its largest value is below the best one.
-            total, leaving = 0.0, []
-            for place, (own, which, _, _) in enumerate(steps):
-                if place >= begun and len(own) > 1:
-                    bars = (barred if place == begun else frozenset()) | {which}
-                    if len(bars) < len(own):
-                        m = total + math.log(max(sum(w[0] for n, w in enumerate(own) if n not in bars), 1e-300))
-                        leaving.append((-_below(-best, m + gumbel()), place, bars))
-                total += own[which][1]
-            found.append((steps, total))
-            for value, place, bars in heapq.nsmallest(count + 1 - len(found), leaving):
-                number += 1
-                heapq.heappush(sets, (value, number, steps[:place], bars))
-        limit = -sets[0][0] if sets else -math.inf
-        return [([i for own, which, _, _ in steps for i in own[which][3]], chance,
-                 -math.expm1(-math.exp(min(chance - limit, 50)))) for steps, chance in found]
+        # A tree of the pieces' beginnings: a node and the next character lead to a node.
+        steps: dict[int, int] = {}
+        ends = {}
+        for i, text in self.texts.items():
+            node = 0
+            for c in text:
+                node = steps.setdefault(node << CODE_BITS | ord(c), len(steps) + 1)
+            ends[node] = i
+        self.keys = np.array([*sorted(steps), 1 << 62])
+        self.nodes = np.array([*(steps[k] for k in sorted(steps)), 0])
+        self.piece = np.full(len(steps) + 1, -1)
+        self.piece[list(ends)] = list(ends.values())
+
+    def sample(self, texts: list[str], count: int, seeds: np.ndarray):
+        """Up to ``count`` different segmentations of every text, drawn by its seed.
+
+        For each round: which texts have one, their ids as lists, log probabilities and chances
+        of inclusion.  An empty text has one segmentation, without pieces.
+        """
+        edges = np.cumsum([0, *(len(t) + 1 if t else 0 for t in texts)])
+        codes = np.frombuffer("".join(" " + t for t in texts if t).encode("utf-32-le"), np.uint32).astype(np.int64)
+        codes[codes == SPACE] = LITERAL_SPACE
+        codes[codes == ord(" ")] = SPACE
+        lattice = Lattice(self, codes, edges[:-1])
+        text = np.repeat(np.arange(len(texts)), np.diff(edges))
+        rows = np.arange(len(texts))
+
+        def draw(own, place, purpose):
+            key = (place - edges[own]).astype(np.uint64) * np.uint64(4 * count + 4) + np.uint64(purpose)
+            return ((arrays.mix(seeds[own] ^ arrays.mix(key + np.uint64(1))) >> np.uint64(11)) + 0.5) * 2.0 ** -53
+
+        def gumbel(own, place, purpose):
+            return -np.log(-np.log(draw(own, place, purpose)))
+
+        # Sets of paths: largest value, the path they begin like, where they leave it, and the ways not to take there.
+        value, parent = gumbel(rows, edges[:-1], 0)[:, None], np.zeros((len(texts), 1), np.int64)
+        leave, barred = edges[:-1, None], np.full((len(texts), 1, count), -1)
+        paths, found = [], []
+        for n in range(count):
+            pick = value.argmax(1)
+            best, at, bars = value[rows, pick], leave[rows, pick], barred[rows, pick]
+            live = best > -np.inf
+            if not live.any():
+                break
+            value[rows, pick] = -np.inf
+            path = np.full(len(codes), -1)
+            if n:
+                begun = np.flatnonzero(live[text] & (np.arange(len(codes)) < at[text]))
+                path[begun] = np.stack(paths)[parent[rows, pick][text[begun]], begun]
+            # The set's own step first, then what follows in its word and all later words.
+            place = at[live & (at < edges[1:])]
+            path[place] = lattice.choose(place, draw(text[place], place, 4 * n + 1), bars[text[place]])
+            later = lattice.starts[live[text[lattice.starts]] & (lattice.starts > at[text[lattice.starts]])]
+            stop = np.append(lattice.end[place], lattice.end[later])
+            place = np.append(place + lattice.long[path[place]], later)
+            while len(place):
+                open_ = place < stop
+                place, stop = place[open_], stop[open_]
+                path[place] = lattice.choose(place, draw(text[place], place, 4 * n + 2))
+                place = place + lattice.long[path[place]]
+            paths.append(path)
+
+            steps = np.flatnonzero(path >= 0)
+            way, own = path[steps], text[steps]
+            total = np.bincount(own, lattice.log[way], len(texts))
+            before = np.cumsum(lattice.log[way]) - lattice.log[way] - (np.cumsum(total) - total)[own]
+            found.append((live, steps, way, total))
+            # Each set that leaves the path has its own chance; its largest value is below the best one.
+            left, ways = 1 - lattice.chance[way], lattice.ways[lattice.same[steps]] - 1
+            first = steps == at[own]
+            left[first] -= lattice.chance[bars[own[first]]].sum(1)
+            ways[first] -= (bars[own[first]] >= 0).sum(1)
+            new = (steps >= at[own]) & (ways > 0)
+            steps, way, own = steps[new], way[new], own[new]
+            leaving = _below(best[own], before[new] + np.log(np.maximum(left[new], LEAST)) + gumbel(own, steps, 4 * n + 3))
+            for _ in range(count - n):
+                top = np.full(len(texts), -np.inf)
+                np.maximum.at(top, own, leaving)
+                if not (top > -np.inf).any():
+                    break
+                which = np.flatnonzero((leaving == top[own]) & (leaving > -np.inf))
+                which = which[np.unique(own[which], return_index=True)[1]]
+                spot, ban = edges[:-1].copy(), np.full((len(texts), count), -1)
+                spot[own[which]] = steps[which]
+                again = which[steps[which] == at[own[which]]]
+                ban[own[again]] = bars[own[again]]
+                ban[own[which], (ban[own[which]] >= 0).sum(1) % count] = way[which]
+                value, leave = np.column_stack([value, top]), np.column_stack([leave, spot])
+                parent = np.column_stack([parent, np.full(len(texts), n)])
+                barred = np.concatenate([barred, ban[:, None]], axis=1)
+                leaving[which] = -np.inf
+        limit = value.max(1)
+        for live, steps, way, total in found:
+            pieces = lattice.piece[way]
+            many = lattice.many_ids[pieces]
+            ids = lattice.ids[arrays.within((np.cumsum(lattice.many_ids) - lattice.many_ids)[pieces], many)]
+            sizes = np.bincount(text[steps], many, len(texts)).astype(np.int64)[live]
+            yield np.flatnonzero(live), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids)), \
+                total[live], -np.expm1(-np.exp(np.minimum(total[live] - limit[live], 50)))
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for."""
-        parts = [bytes([self.byte_of[i]]) if i in self.byte_of else self.texts[i].replace(SPACE, " ").encode() for i in ids]
+        parts = [bytes([self.byte_of[i]]) if i in self.byte_of else self.texts[i].replace(chr(SPACE), " ").encode() for i in ids]
         return b"".join(parts).decode("utf-8", "replace")[1:]
 
 
-def _below(best: float, noise: float) -> float:
-    """A Gumbel value moved below ``best``: -log(exp(-best) + exp(-noise))."""
-    low, high = sorted((-best, -noise))
-    return -(high + math.log1p(math.exp(low - high)))
+def _below(best: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """Gumbel values moved below ``best``: -log(exp(-best) + exp(-noise))."""
+    return -np.logaddexp(-best, -noise)
 
 
 _ready: dict[int, SubwordSampler] = {}
@@ -148,8 +258,8 @@ def _sampler(model: bytes) -> SubwordSampler:
 def sampled_segmentations(rows: DataFrame, keys: list[str], model: bytes, samples: int = SAMPLES, seed: int = 42) -> DataFrame:
     """``keys``, ``sample``, ``ids``, ``log_probability`` and ``inclusion`` for up to ``samples`` segmentations a row.
 
-    Draws depend on the values of ``keys`` and ``seed`` alone, so repeated rows give equal samples.
-    A null or empty text has one segmentation, without pieces.
+    Draws depend on the text, the values of ``keys`` and ``seed`` alone, so repeated rows give equal
+    samples.  A null or empty text has one segmentation, without pieces.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     few = rows.select(*keys, "text")
@@ -161,18 +271,15 @@ def sampled_segmentations(rows: DataFrame, keys: list[str], model: bytes, sample
     def run(batches):
         sampler = _sampler(shared.value)
         for batch in batches:
-            own = [batch.column(k).to_pylist() for k in keys]
-            for first in range(0, batch.num_rows, 500):
-                at, found = [], []
-                for row, text in enumerate(batch.column("text")[first:first + 500].to_pylist(), start=first):
-                    for n, one in enumerate(sampler.sample(text or "", samples, f"{seed}:{[k[row] for k in own]}")):
-                        at.append(row)
-                        found.append((n, *one))
-                n, ids, chance, inclusion = zip(*found, strict=True)
-                few = batch.select(keys).take(pa.array(at))
-                yield pa.RecordBatch.from_arrays(
-                    [*few.columns, pa.array(n, pa.int32()), pa.array(ids, pa.list_(pa.int32())), pa.array(chance, pa.float64()),
-                     pa.array(inclusion, pa.float64())], [*keys, "sample", "ids", "log_probability", "inclusion"])
+            own = zip(*(batch.column(k).to_pylist() for k in keys), strict=True)
+            seeds = np.array([xxhash.xxh3_64_intdigest(f"{seed}:{k}") for k in own], np.uint64)
+            for first, _, offsets in arrays.slices(batch.column("text"), TEXT_CHARS):
+                part = batch.slice(first, len(offsets) - 1)
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                for n, (at, ids, chance, inclusion) in enumerate(sampler.sample(texts, samples, seeds[first:first + len(texts)])):
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.select(keys).take(pa.array(at)).columns, pa.array(np.full(len(at), n), pa.int32()), ids,
+                         pa.array(chance), pa.array(inclusion)], [*keys, "sample", "ids", "log_probability", "inclusion"])
 
     return few.mapInArrow(run, schema)
 

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from ranklab.llm import subword_sampling
@@ -31,10 +32,31 @@ def test_samples_differ_and_decode_to_their_text(spark, model):
 
 def test_pairs_come_as_often_as_drawing_without_replacement_says(model):
     sampler = subword_sampling.SubwordSampler(model)
-    everything = {tuple(ids): math.exp(p) for ids, p, _ in sampler.sample("the", 1000, "all")}
+    rounds = list(sampler.sample(["the"], 1000, np.zeros(1, np.uint64)))
+    everything = {tuple(ids.to_pylist()[0]): math.exp(p[0]) for _, ids, p, _ in rounds}
+    assert len(everything) == len(rounds)
     assert sum(everything.values()) == pytest.approx(1)
-    draws = 20000
-    pairs = Counter(tuple(tuple(x[0]) for x in sampler.sample("the", 2, str(n))) for n in range(draws))
+    draws = 200_000
+    first, second = (ids.to_pylist() for _, ids, _, _ in sampler.sample(["the"] * draws, 2, np.arange(draws, dtype=np.uint64)))
+    pairs = Counter((tuple(a), tuple(b)) for a, b in zip(first, second, strict=True))
     for a, b in itertools.permutations(everything, 2):
         want = everything[a] * everything[b] / (1 - everything[a])
-        assert pairs[a, b] / draws == pytest.approx(want, abs=4 * math.sqrt(want / draws) + 2e-4)
+        assert pairs[a, b] / draws == pytest.approx(want, abs=4 * math.sqrt(want / draws) + 2e-5)
+
+
+def test_inclusion_weighs_samples_back_to_the_whole(model):
+    sampler = subword_sampling.SubwordSampler(model)
+    draws = 50_000
+    texts = ["other words"] * draws
+    weighed = sum((np.exp(p) / inclusion).sum() for _, _, p, inclusion in sampler.sample(texts, 3, np.arange(draws, dtype=np.uint64)))
+    assert weighed / draws == pytest.approx(1, abs=0.02)
+
+
+def test_samples_do_not_depend_on_the_texts_beside(model):
+    sampler = subword_sampling.SubwordSampler(model)
+    texts = ["same words here", "", "other words", "same  words here "]
+    seeds = np.arange(4, dtype=np.uint64)
+    together = [dict(zip(rows.tolist(), ids.to_pylist(), strict=True)) for rows, ids, _, _ in sampler.sample(texts, 3, seeds)]
+    for i, text in enumerate(texts):
+        alone = [ids.to_pylist()[0] for _, ids, _, _ in sampler.sample([text], 3, seeds[i:i + 1])]
+        assert alone == [r[i] for r in together if i in r]
