@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ranklab.session import materialize
 
+BATCH_ROWS = 2000  # texts can be long, so that Python gets fewer at a time than Spark's default
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -22,15 +24,14 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
                             F.col("text").cast("string").alias("text"))
 
 
-def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """``df`` written under the shared checkpoint folder and read back.
 
-    ``batch_rows`` is how many rows reach Python at a time, for rows that are large.
+    ``batch_rows`` is how many rows reach Python at a time.
     """
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = df.sparkSession.conf.get(setting)
-    if batch_rows:
-        df.sparkSession.conf.set(setting, batch_rows)
+    df.sparkSession.conf.set(setting, batch_rows)
     try:
         return materialize(df, df.sparkSession, name)
     finally:

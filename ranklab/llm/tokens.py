@@ -7,7 +7,7 @@ from array import array
 
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 
 # Words of these characters are normalised by lower-casing alone: ASCII and the Latin-1 letters.
 SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -59,12 +59,17 @@ class WordTokenizer:
             ids = [self._word(w) if x is None else x for w, x in zip(words, ids, strict=True)]
         return b"".join(ids)
 
+    def forget(self) -> None:
+        """Drop the cached words."""
+        self.words.clear()
+        self.parts.clear()
+
 
 _ready: dict[int, WordTokenizer] = {}
 
 
 def tokenizer_of(definition: str) -> WordTokenizer:
-    """One tokenizer a worker process, kept between tasks together with its cache."""
+    """One tokenizer a worker process, kept between tasks."""
     key = hash(definition)
     if key not in _ready:
         _ready.clear()
