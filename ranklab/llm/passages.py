@@ -9,9 +9,9 @@ the hash of all that the run covers.
 * A bucket with different runs is refined: its windows are compared one by one, each by the
   buckets of the grams at its later offsets.  These are the edges of repeated passages.
 
-Each task first settles what repeats among its own texts and sends on one record a bucket (in
-the second step one a window), so a passage that very many texts share costs its owner one
-record a task.
+Each task settles what repeats among its own texts, some at a time, and sends on one record for
+each different run, in the second step for each different window.  The owner of a bucket thus
+meets all its runs, and the copies of a passage that very many texts share cost it few records.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from ranklab.llm.frames import shuffle_partitions, stored
 RECORDS_AT_ONCE = 1 << 18
 SPANS = "doc_id long, start long, many long, source_id long, source_start long, bucket long"
 SPAN_COLUMNS = [x.split()[0] for x in SPANS.split(", ")]
-BLOBS = "owner int, buckets binary, docs binary, starts binary, many binary, split binary"
+BLOBS = "owner int, buckets binary, docs binary, starts binary, many binary"
 
 
 @dataclass(frozen=True)
@@ -64,14 +64,17 @@ def _runs(kind: Windows, codes: np.ndarray, first: np.ndarray):
     return text[at], start, many, grams[lowest], whole, grams
 
 
-def _settle(kind: Windows, records: list[np.ndarray], last_step: bool, last_owner: bool):
+def _settle(kind: Windows, kept: list[list[np.ndarray]]):
     """Compare records by their buckets, the first column and then the later ones.
 
-    Returns spans that repeat, as columns of ``SPANS``, the buckets to refine, and the records to send on.
+    Returns spans that repeat, as columns of ``SPANS``, the buckets that hold different records, and
+    the first of each kind of equal records.  ``kept`` is emptied, so that records are held only once.
     """
-    buckets, doc, start, many, split = records
-    order = np.lexsort((start, doc, *buckets.T[::-1]))
-    buckets, doc, start, many, split = (x[order] for x in records)
+    records = [np.concatenate(x) for x in zip(*kept, strict=True)]
+    kept.clear()
+    order = np.lexsort((records[2], records[1], *records[0].T[::-1]))
+    buckets, doc, start, many = (records.pop(0)[order] for _ in range(4))
+    del order
     new = np.ones((2, len(doc)), bool)
     new[0, 1:] = buckets[1:, 0] != buckets[:-1, 0]
     new[1, 1:] = (buckets[1:] != buckets[:-1]).any(axis=1)
@@ -87,18 +90,12 @@ def _settle(kind: Windows, records: list[np.ndarray], last_step: bool, last_owne
         source = np.where(other, source, np.minimum(second[same], len(doc) - 1))
     repeat = np.flatnonzero(other if kind.keep_first else size[same] > 0)
     spans = [doc[repeat], start[repeat], many[repeat], doc[source[repeat]], start[source[repeat]]]
-    if last_step:
-        return spans, np.empty(0, np.uint64), [x[head] for x in (buckets, doc, start, many, split)]
     apart = np.bincount(top[head]) > 1
-    apart |= np.bincount(top, split) > 0
-    lead = np.flatnonzero(new[0])
-    if last_owner:
-        return spans, buckets[lead[apart], 0], None
-    return spans, np.empty(0, np.uint64), [buckets[lead], doc[lead], start[lead], many[lead], apart.astype(np.int8)]
+    return spans, buckets[new[0], 0][apart], [x[head] for x in (buckets, doc, start, many)]
 
 
-def _span_rows(spans: list[np.ndarray], refine: np.ndarray) -> pa.RecordBatch:
-    """Spans, joined where one goes on in the text and in its source, and a row for each bucket to refine."""
+def _joined(spans: list[np.ndarray]) -> list[np.ndarray]:
+    """Spans, joined where one goes on in the text and in its source."""
     order = np.lexsort((spans[1], spans[0]))
     doc, start, many, source, at = (x[order] for x in spans)
     new = np.ones(len(doc), bool)
@@ -106,27 +103,30 @@ def _span_rows(spans: list[np.ndarray], refine: np.ndarray) -> pa.RecordBatch:
         | (at[1:] - at[:-1] != start[1:] - start[:-1])
     first = np.flatnonzero(new)
     many = np.add.reduceat(many, first) if len(first) else many
+    return [doc[first], start[first], many, source[first], at[first]]
+
+
+def _span_rows(spans: list[np.ndarray], refine: np.ndarray) -> pa.RecordBatch:
+    """A row for each span and for each bucket to refine."""
     none = pa.nulls(len(refine), pa.int64())
     both = lambda x: pa.concat_arrays([pa.array(x.astype(np.int64)), none])
     return pa.RecordBatch.from_arrays(
-        [both(doc[first]), both(start[first]), both(many), both(source[first]), both(at[first]),
-         pa.concat_arrays([pa.nulls(len(first), pa.int64()), pa.array(refine.view(np.int64))])], SPAN_COLUMNS)
+        [*map(both, spans), pa.concat_arrays([pa.nulls(len(spans[0]), pa.int64()), pa.array(refine.view(np.int64))])],
+        SPAN_COLUMNS)
 
 
 def _matched(docs: DataFrame, kind: Windows, records_of: Callable, last_step: bool) -> DataFrame:
     """Spans (and buckets to refine) from the records that ``records_of()`` makes of each batch."""
     owners = shuffle_partitions(docs)
-    types = (np.uint64, np.int64, np.int64, np.int64, np.int8)
+    types = (np.uint64, np.int64, np.int64, np.int64)
 
     def send(batches):
         kept, held = [], 0
 
         def flush():
-            records = [np.concatenate(x) for x in zip(*kept, strict=True)]
-            spans, _, on = _settle(kind, records, last_step, False)
+            spans, _, on = _settle(kind, kept)
             if len(spans[0]):
-                rows = np.stack(spans)
-                yield -1, [rows.tobytes()] + [b""] * 4
+                yield -1, [np.stack(_joined(spans)).tobytes()] + [b""] * 3
             owner = (on[0][:, 0] >> np.uint64(20)) % np.uint64(owners)
             order = np.argsort(owner, kind="stable")
             cuts = np.searchsorted(owner[order], np.arange(owners + 1))
@@ -147,7 +147,7 @@ def _matched(docs: DataFrame, kind: Windows, records_of: Callable, last_step: bo
                 held += len(records[1])
                 if held >= RECORDS_AT_ONCE:
                     yield batch_of(flush())
-                    kept, held = [], 0
+                    held = 0
         if held:
             yield batch_of(flush())
 
@@ -159,10 +159,11 @@ def _matched(docs: DataFrame, kind: Windows, records_of: Callable, last_step: bo
                     yield _span_rows(list(np.frombuffer(blobs[0], np.int64).reshape(5, -1)), np.empty(0, np.uint64))
                 else:
                     kept.append([np.frombuffer(x, t) for x, t in zip(blobs, types, strict=True)])
+                    kept[-1][0] = kept[-1][0].reshape(-1, 2)
+            del batch
         if kept:
-            records = [np.concatenate(x) for x in zip(*kept, strict=True)]
-            records[0] = records[0].reshape(-1, 2)
-            yield _span_rows(*_settle(kind, records, last_step, True)[:2])
+            spans, refine, _ = _settle(kind, kept)
+            yield _span_rows(_joined(spans), refine[:0] if last_step else refine)
 
     # Spans that a task has settled itself go anywhere; records go to the owner of their bucket.
     target = F.when(F.col("owner") < 0, F.xxhash64("buckets")).otherwise(F.col("owner"))
@@ -183,7 +184,7 @@ def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
 
     def runs(batch):
         for ids, units, (text, start, many, bucket, whole, _) in texts_of(batch):
-            yield np.stack([bucket, whole], axis=1), ids[text], start - units[text], many, np.zeros(len(text), np.int8)
+            yield np.stack([bucket, whole], axis=1), ids[text], start - units[text], many
 
     found = stored(_matched(docs, kind, lambda: runs, False), "repeated_runs")
     refine = found.where("bucket is not null").select("bucket")
@@ -211,7 +212,7 @@ def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
                     name = arrays.mix(name * np.uint64(0x9E3779B97F4A7C15) + grams[at + offset])
                 # Under the bucket of its run a window meets its equals, and its neighbours stay close.
                 yield np.stack([np.repeat(bucket[some], many[some]), name], axis=1), ids[text], at - units[text], \
-                    np.ones(len(at), np.int64), np.zeros(len(at), np.int8)
+                    np.ones(len(at), np.int64)
         return windows
 
     edges = stored(_matched(docs, kind, windows_of_task, True), "repeated_edges")

@@ -1,7 +1,8 @@
 import hashlib
 from collections import Counter
+from functools import partial
 
-from ranklab.llm import substring_dedup, suffix_dedup
+from ranklab.llm import passages, substring_dedup, suffix_dedup
 from tests.llm.samples import frame, invented_documents
 
 
@@ -54,6 +55,20 @@ def test_repeated_bytes_match_a_search_for_earlier_strings(spark):
     assert len(got) == len(rows) and sum(x[1] > 0 for x in want.values()) > 20
 
 
+def test_copies_far_apart_in_one_task_are_found(spark, monkeypatch):
+    monkeypatch.setattr(passages, "RECORDS_AT_ONCE", 4)
+    monkeypatch.setattr(passages, "stored", partial(passages.stored, batch_rows=80))
+    rows = []
+    for n in range(40):  # a short text comes twice, and a longer one quotes it
+        short = " ".join(f"p{n}q{x}" for x in range(35))
+        rows += [(n, f"before{n} {short} after{n}"), (100 + n, short), (200 + n, short)]
+    docs = frame(spark, rows, 1).sortWithinPartitions("doc_id")  # the last 40 come in a later batch
+    words = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_passages(docs, 35).collect()}
+    assert words == {i: 35 for i, _ in rows}
+    left = {r.doc_id: r.n_bytes - r.n_removed for r in suffix_dedup.remove_repeated_strings(docs).collect()}
+    assert left == {i: len(t) if i < 100 else 0 for i, t in rows}
+
+
 def test_odd_rows_lose_nothing(spark):
     text = " ".join(f"word{n}" for n in range(80))
     docs = frame(spark, [(None, text), (None, text), (3, text), (3, text), (4, None)])
