@@ -39,6 +39,26 @@ def test_factors_equal_their_sources(spark):
         assert split[r.doc_id][r.start:r.start + r.length] == split[r.source_id][r.source_start:r.source_start + r.length]
 
 
+def test_factors_are_whole_and_cover_every_repeated_window(spark):
+    rows, width = passage_rows(), 35
+    long = " ".join(f"w{n}" for n in range(400))
+    rows += [(3000, "one " + long), (3001, long + " two"), (3002, f"three {long} four")]
+    split = {i: (t or "").encode().split() for i, t in rows}
+    seen = Counter(tuple(w[s:s + width]) for w in split.values() for s in range(len(w) - width + 1))
+    found = {i: [] for i in split}
+    for r in substring_dedup.factors(frame(spark, rows), width).collect():
+        own, source, end, at = split[r.doc_id], split[r.source_id], r.start + r.length, r.source_start + r.length
+        assert end == len(own) or at == len(source) or own[end] != source[at]
+        assert not r.start or not r.source_start or own[r.start - 1] != source[r.source_start - 1]
+        found[r.doc_id].append((r.start, end))
+    assert [found[i] for i in (3000, 3001, 3002)] == [[(1, 401)], [(0, 400)], [(1, 401)]]
+    for i, own in split.items():
+        spans = sorted(found[i])
+        assert all(a < c and b < d for (a, b), (c, d) in zip(spans, spans[1:], strict=False))
+        for s in range(len(own) - width + 1):
+            assert seen[tuple(own[s:s + width])] == 1 or any(a <= s and s + width <= b for a, b in spans)
+
+
 def test_repeated_bytes_match_a_search_for_earlier_strings(spark):
     rows, length = passage_rows(), 100
     first, want = {}, {}
