@@ -19,9 +19,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranklab.llm import arrays
@@ -133,7 +135,9 @@ class SubwordSampler:
         self.texts = {i: pieces.id_to_piece(i) for i in range(size) if not (
             pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i))}
         self.bytes = [pieces.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_of = {i: b for b, i in enumerate(self.bytes)}
+        spelled = {i: t.replace(chr(SPACE), " ").encode() for i, t in self.texts.items()}
+        spelled |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.spelled = pa.array([spelled.get(i, b"") for i in range(size)], pa.binary())  # control pieces have no text
         # A tree of the pieces' beginnings: a node and the next character lead to a node.
         steps: dict[int, int] = {}
         ends = {}
@@ -234,10 +238,19 @@ class SubwordSampler:
             yield np.flatnonzero(live), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids)), \
                 total[live], -np.expm1(-np.exp(np.minimum(total[live] - limit[live], 50)))
 
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The text that each list of ids stands for."""
+        pieces = pa.ListArray.from_arrays(ids.offsets, self.spelled.take(ids.values))
+        joined = pc.if_else(ids.is_valid(), pc.binary_join(pieces, b""), None)
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that make no character
+            texts = pa.array([None if x is None else x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(texts, 1)
+
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for."""
-        parts = [bytes([self.byte_of[i]]) if i in self.byte_of else self.texts[i].replace(chr(SPACE), " ").encode() for i in ids]
-        return b"".join(parts).decode("utf-8", "replace")[1:]
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
 
 
 def _below(best: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -284,7 +297,21 @@ def sampled_segmentations(rows: DataFrame, keys: list[str], model: bytes, sample
     return few.mapInArrow(run, schema)
 
 
-def sampled_conversations(spark: SparkSession, root: str) -> DataFrame:
-    """Three sampled segmentations of every turn, to make a fine-tuned model robust to spelling."""
+def decoded_texts(rows: DataFrame, model: bytes) -> DataFrame:
+    """``rows`` with the ``text`` that their ``ids`` stand for."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    schema = T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())])
+
+    def run(batches):
+        sampler = _sampler(shared.value)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, sampler.decode_all(batch.column("ids"))], schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def sampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Three sampled segmentations of every document, each with the SHA-256 of the text it decodes to."""
     model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
-    return sampled_segmentations(table(spark, root, "conversations"), ["conv_id", "turn"], model)
+    samples = sampled_segmentations(table(spark, root, "documents"), ["doc_id"], model)
+    return decoded_texts(samples, model).withColumn("text_sha256", F.sha2("text", 256)).drop("text")

@@ -1,3 +1,4 @@
+import hashlib
 import itertools
 import math
 import os
@@ -30,6 +31,23 @@ def test_samples_differ_and_decode_to_their_text(spark, model):
     assert all(seen[i] == 3 if len(t) > 5 else 1 <= seen[i] <= 3 for i, t in texts.items())
 
 
+def test_tables_of_ids_decode_to_their_texts(spark, model):
+    rows = [*invented_documents(), (5000, "a ▁ b   tab\t\n 中文 " + "z" * 3000)]
+    samples = subword_sampling.sampled_segmentations(frame(spark, rows), ["doc_id"], model)
+    found = subword_sampling.decoded_texts(samples, model).collect()
+    assert {(r.doc_id, r.text) for r in found} == {(i, t or "") for i, t in rows}
+    half = subword_sampling.SubwordSampler(model).bytes[0xC3]  # the first byte of a character alone
+    odd = spark.createDataFrame([(1, None), (2, []), (3, [half, half])], "n int, ids array<int>")
+    assert {r.n: r.text for r in subword_sampling.decoded_texts(odd, model).collect()} == {1: None, 2: "", 3: "\ufffd"}
+
+
+def test_every_document_is_sampled_and_decoded(spark, small_root):
+    want = {(i, hashlib.sha256((t or "").encode()).hexdigest())
+            for i, t in spark.read.parquet(f"{small_root}/documents.parquet").select("doc_id", "text").collect()}
+    found = subword_sampling.sampled_documents(spark, small_root).select("doc_id", "text_sha256").collect()
+    assert {tuple(r) for r in found} == want
+
+
 def test_pairs_come_as_often_as_drawing_without_replacement_says(model):
     sampler = subword_sampling.SubwordSampler(model)
     rounds = list(sampler.sample(["the"], 1000, np.zeros(1, np.uint64)))
