@@ -24,7 +24,7 @@ from ranklab.llm.frames import ids_and_texts, table
 from ranklab.llm.packing import tokenizer_definition
 
 TOKEN_LIMIT = 512
-CACHED_PARTS = 1 << 17
+CACHED_PARTS = 1 << 19
 CACHED_LENGTH = 64
 # The pre-tokens of byte-level tokenizers: contractions, words, numbers, other marks, white space.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -47,18 +47,19 @@ def single_tokens(definition: str) -> frozenset[str]:
 
 
 class Counts(dict):
-    """Token counts of text parts by their text after ``before``; missing ones are computed."""
+    """Token counts by text; missing ones are computed, and forgotten again when there are too many."""
 
-    def __init__(self, count, before: str):
-        super().__init__()
-        self.count, self.before = count, before
+    def __init__(self, count, known: frozenset[str] = frozenset()):
+        super().__init__(dict.fromkeys(known, 1))
+        self.count, self.known, self.limit = count, known, len(known) + CACHED_PARTS
 
-    def __missing__(self, part: str) -> int:
-        many = self.count(self.before + part)
-        if len(part) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PARTS:
+    def __missing__(self, text: str) -> int:
+        many = self.count(text)
+        if len(text) <= CACHED_LENGTH:
+            if len(self) >= self.limit:
                 self.clear()
-            self[part] = many
+                self.update(dict.fromkeys(self.known, 1))
+            self[text] = many
         return many
 
 
@@ -71,20 +72,17 @@ class TokenCounter:
 
     def __init__(self, definition: str, singles: frozenset[str]):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.singles = singles
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.as_bytes = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0x530)}
         added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.added = re.compile("|".join(map(re.escape, added))) if added else None
-        self.parts = Counts(self._part, " ")
+        self.merged = Counts(lambda t: len(self.tokenizer.model.tokenize(t.translate(self.as_bytes))), singles)
+        self.parts = Counts(lambda t: self._part(" " + t))
 
     def _part(self, part: str) -> int:
-        if part in self.singles:
-            return 1
         if UNSETTLED.search(part):
             return len(self.tokenizer.encode(part, add_special_tokens=False).ids)
-        return sum(1 if t in self.singles else len(self.tokenizer.model.tokenize(t.translate(self.as_bytes)))
-                   for t in PRE_TOKENS.findall(part))
+        return sum(map(self.merged.__getitem__, PRE_TOKENS.findall(part)))
 
     def count(self, text: str) -> int:
         if self.added and self.added.search(text):
