@@ -60,15 +60,23 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ranklab/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
+    ``batch_rows`` is how many rows Python workers get at a time; set it where rows are large.
+
     Cuts lineage so that a lost executor re-reads the table instead of
     recomputing the whole upstream plan, and lets later stages push filters
     and column pruning into the scan.
     """
-    path = work_path(spark, name)
-    df.write.mode("error").parquet(path)
+    path, setting = work_path(spark, name), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    if batch_rows:
+        spark.conf.set(setting, batch_rows)
+    try:
+        df.write.mode("error").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.parquet(path)
 
 
