@@ -29,7 +29,7 @@ def test_products_with_a_user_who_rated_everything(spark):
                     want[a, b] = dot + x * y, common + 1
     table = spark.createDataFrame([(u, m, r) for (u, m), r in rows.items()], "user_id long, m int, rating int")
     got = rating_blocks.common_ratings(table).toPandas()
-    assert dict(zip(zip(got.a, got.b), zip(got.dot, got.common))) == want
+    assert dict(zip(zip(got.a, got.b), zip(got["dot"], got.common))) == want
 
 
 def test_recommendations(spark, mid_root):
