@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,17 @@ def stored(df: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
         df.sparkSession.conf.set(setting, before)
 
 
+def release_memory() -> None:
+    """Give a Python worker's free memory back to the machine at the end of a task.
+
+    Workers stay for later tasks; what they keep would be missing in the stages that follow.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """``documents`` less the rows whose ``doc_id`` is in ``dropped``; rows without an id stay."""
     return documents.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti") \

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ranklab.llm.frames import ids_and_texts, stored, table
+from ranklab.llm.frames import ids_and_texts, release_memory, stored, table
 from ranklab.llm.tokens import tokenizer_of
 
 SEQUENCE_TOKENS = 2048
@@ -127,9 +127,8 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = SEQUENCE
             columns = zip(*rows, strict=True) if rows else [()] * len(fields)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, (_, kind) in
                                               zip(columns, fields, strict=True)], [n for n, _ in fields])
-        # Workers stay after their tasks; what they hold is missing in the stages that follow.
         tokenizer.forget()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return stored(docs.mapInArrow(
         lambda batches: numbered(cut(batches)),

@@ -12,6 +12,8 @@ the hash of all that the run covers.
 Each task settles what repeats among its own texts, some at a time, and sends on one record for
 each different run, in the second step for each different window.  The owner of a bucket thus
 meets all its runs, and the copies of a passage that very many texts share cost it few records.
+Spark sorts the records by owner, and a task settles its owners one after another, so that what it
+holds at a time is a small share of what it gets.
 """
 
 from __future__ import annotations
@@ -25,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranklab.llm import arrays, repeats
-from ranklab.llm.frames import shuffle_partitions, stored
+from ranklab.llm.frames import release_memory, shuffle_partitions, stored
 
 RECORDS_AT_ONCE = 1 << 18
+OWNERS_A_TASK = 16
 SPANS = "doc_id long, start long, many long, source_id long, source_start long, bucket long"
 SPAN_COLUMNS = [x.split()[0] for x in SPANS.split(", ")]
 BLOBS = "owner int, buckets binary, docs binary, starts binary, many binary"
@@ -115,9 +118,34 @@ def _span_rows(spans: list[np.ndarray], refine: np.ndarray) -> pa.RecordBatch:
         SPAN_COLUMNS)
 
 
+class Leads:
+    """The least place, by ``doc_id`` and start, at which a task has met each of its runs.
+
+    Beyond ``RECORDS_AT_ONCE`` runs it starts anew; runs are then only looked into once more.
+    """
+
+    def __init__(self):
+        self.seen = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def new(self, names: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Indices of the rows that are the first of their name so far."""
+        before = len(self.seen[0])
+        both = [np.concatenate(x) for x in zip(self.seen, (names, docs, starts), strict=True)]
+        order = np.lexsort((both[2], both[1], both[0]))
+        head = np.ones(len(order), bool)
+        head[1:] = both[0][order][1:] != both[0][order][:-1]
+        lead = order[head]
+        if len(lead) > RECORDS_AT_ONCE:
+            self.__init__()
+        else:
+            self.seen = tuple(x[lead] for x in both)
+        return np.sort(lead[lead >= before]) - before
+
+
 def _matched(docs: DataFrame, kind: Windows, records_of: Callable, last_step: bool) -> DataFrame:
     """Spans (and buckets to refine) from the records that ``records_of()`` makes of each batch."""
-    owners = shuffle_partitions(docs)
+    tasks = shuffle_partitions(docs)
+    owners = tasks * OWNERS_A_TASK
     types = (np.uint64, np.int64, np.int64, np.int64)
 
     def send(batches):
@@ -150,24 +178,33 @@ def _matched(docs: DataFrame, kind: Windows, records_of: Callable, last_step: bo
                     held = 0
         if held:
             yield batch_of(flush())
+        release_memory()
 
     def receive(batches):
-        kept = []
+        kept, current = [], -1
+
+        def settled():
+            spans, refine, _ = _settle(kind, kept)
+            return _span_rows(_joined(spans), refine[:0] if last_step else refine)
+
         for batch in batches:
-            for owner, *blobs in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            for row in range(batch.num_rows):
+                owner, *blobs = (x[row].as_py() for x in batch.columns)
                 if owner < 0:
                     yield _span_rows(list(np.frombuffer(blobs[0], np.int64).reshape(5, -1)), np.empty(0, np.uint64))
-                else:
-                    kept.append([np.frombuffer(x, t) for x, t in zip(blobs, types, strict=True)])
-                    kept[-1][0] = kept[-1][0].reshape(-1, 2)
-            del batch
+                    continue
+                if owner != current and kept:
+                    yield settled()
+                current = owner
+                kept.append([np.frombuffer(x, t) for x, t in zip(blobs, types, strict=True)])
+                kept[-1][0] = kept[-1][0].reshape(-1, 2)
         if kept:
-            spans, refine, _ = _settle(kind, kept)
-            yield _span_rows(_joined(spans), refine[:0] if last_step else refine)
+            yield settled()
+        release_memory()
 
     # Spans that a task has settled itself go anywhere; records go to the owner of their bucket.
     target = F.when(F.col("owner") < 0, F.xxhash64("buckets")).otherwise(F.col("owner"))
-    return docs.mapInArrow(send, BLOBS).repartition(owners, target).mapInArrow(receive, SPANS)
+    return docs.mapInArrow(send, BLOBS).repartition(tasks, target).sortWithinPartitions("owner").mapInArrow(receive, SPANS)
 
 
 def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
@@ -194,18 +231,12 @@ def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
 
     def windows_of_task():
         # Equal runs are settled, so only the first of them, by doc_id and place, is looked into.
-        first: dict[int, tuple[int, int]] = {}
+        leads = Leads()
 
         def windows(batch):
             for ids, units, (text, start, many, bucket, whole, grams) in texts_of(batch):
                 some = np.flatnonzero(split.value.added(bucket))
-                places = zip(ids[text[some]].tolist(), (start - units[text])[some].tolist(), strict=True)
-                new = []
-                for name, place in zip(whole[some].tolist(), places, strict=True):
-                    new.append(name not in first or place < first[name])
-                    if new[-1]:
-                        first[name] = place
-                some = some[np.array(new, bool)]
+                some = some[leads.new(whole[some], ids[text[some]], (start - units[text])[some])]
                 at, text = arrays.within(start[some], many[some]), np.repeat(text[some], many[some])
                 name = grams[at]
                 for offset in later:

@@ -2,6 +2,8 @@ import hashlib
 from collections import Counter
 from functools import partial
 
+import numpy as np
+
 from ranklab.llm import passages, substring_dedup, suffix_dedup
 from tests.llm.samples import frame, invented_documents
 
@@ -96,3 +98,14 @@ def test_odd_rows_lose_nothing(spark):
         assert [r.n_removed for r in found.collect()] == [0] * 5
     assert substring_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
     assert suffix_dedup.remove_repeated_strings(docs.limit(0)).count() == 0
+
+
+def test_leads_are_the_first_places_of_their_names(monkeypatch):
+    leads = passages.Leads()
+    names, docs, starts = np.array([7, 7, 9, 7], np.uint64), np.array([5, 4, 4, 4]), np.array([0, 3, 0, 2])
+    assert leads.new(names, docs, starts).tolist() == [2, 3]
+    assert leads.new(names, docs, starts).tolist() == []
+    assert leads.new(names[:1], np.array([1]), starts[:1]).tolist() == [0]
+    monkeypatch.setattr(passages, "RECORDS_AT_ONCE", 1)  # too many names: all are forgotten, none is lost
+    assert leads.new(np.array([11], np.uint64), docs[:1], starts[:1]).tolist() == [0]
+    assert leads.new(names, docs, starts).tolist() == [2, 3]
