@@ -30,8 +30,7 @@ from ranklab.llm import arrays
 from ranklab.llm.frames import table
 
 SAMPLES = 3
-TEXT_CHARS = 1 << 20  # texts are searched together up to about this size
-LONGEST_WORD = 1000  # a longer one is cut, so that no walk takes more steps
+TEXT_CHARS = 1 << 18  # texts are searched together up to about this size
 SPACE, LITERAL_SPACE = ord("▁"), 0xD800  # the second stands for a SPACE sign of the text itself; no text can hold it
 CODE_BITS = 21
 LEAST = 1e-17  # what is left of a chance that rounds to one
@@ -50,19 +49,26 @@ class Lattice:
         starts = codes == SPACE
         starts[1:] &= codes[:-1] != SPACE
         starts[edges[edges < size]] = True
-        starts |= (place - np.maximum.accumulate(np.where(starts, place, 0))) % LONGEST_WORD == 0
-        self.starts = np.flatnonzero(starts)
+        word = self._set_bounds(starts)
         ends = np.append(self.starts[1:], size)
-        word = np.cumsum(starts) - 1
-        self.end = ends[word]
         hashes = arrays.Ranges(arrays.mix(codes.astype(np.uint64) + np.uint64(1))).hash(self.starts, ends)
         _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
         self.same = place + (self.starts[one[which]] - self.starts)[word]
         if (self.same >= size).any() or (codes[self.same] != codes).any():  # different words with one hash
             self.same = place
         self._find_ways(sampler, codes, np.flatnonzero(self.same == place))
+        # Where no piece reaches across, a word falls apart too.
+        across = np.bincount(self.at + 1, minlength=size + 1) - np.bincount(self.at + self.long, minlength=size + 1)
+        self._set_bounds(starts | (np.cumsum(across)[:-1] == 0)[self.same])
         self._weigh_ways(size)
 
+    def _set_bounds(self, starts: np.ndarray) -> np.ndarray:
+        """Keep where the marked words start and, for each place, end; gives each place's word."""
+        self.starts = np.flatnonzero(starts)
+        word = np.cumsum(starts) - 1
+        self.end = np.append(self.starts[1:], len(starts))[word]
+        return word
+
     def _find_ways(self, sampler: SubwordSampler, codes: np.ndarray, places: np.ndarray) -> None:
         found, spellings, at, node, long = [], [], places, np.zeros(len(places), np.int64), 0
         while len(at):
@@ -85,12 +91,12 @@ class Lattice:
         # The ids that each piece or spelling stands for.
         self.ids = np.append(np.arange(len(sampler.weight)), [i for x in spellings for i in x]).astype(np.int32)
         self.many_ids = np.append(np.ones(len(sampler.weight), np.int64), lengths)
-        # Ways go by how far from the end of their word they start, then by place, long ones first.
-        at, self.piece, self.long = (np.concatenate(x) for x in zip(*reversed(found), strict=True)) if found else [np.empty(0, np.int64)] * 3
-        order = np.argsort((self.end[at] - at) * len(codes) + at, kind="stable")
-        self.at, self.piece, self.long = at[order], self.piece[order], self.long[order]
+        self.at, self.piece, self.long = (np.concatenate(x) for x in zip(*reversed(found), strict=True)) if found else [np.empty(0, np.int64)] * 3
 
     def _weigh_ways(self, size: int) -> None:
+        # Ways go by how far from the end of their word they start, then by place, long ones first.
+        order = np.argsort((self.end[self.at] - self.at) * size + self.at, kind="stable")
+        self.at, self.piece, self.long = self.at[order], self.piece[order], self.long[order]
         new = np.flatnonzero(np.diff(self.at, prepend=-1))
         self.first, self.ways = np.zeros(size, np.int64), np.zeros(size, np.int64)
         self.first[self.at[new]] = new

@@ -78,3 +78,16 @@ def test_samples_do_not_depend_on_the_texts_beside(model):
     for i, text in enumerate(texts):
         alone = [ids.to_pylist()[0] for _, ids, _, _ in sampler.sample([text], 3, seeds[i:i + 1])]
         assert alone == [r[i] for r in together if i in r]
+
+
+def test_pieces_can_lie_anywhere_in_a_very_long_word(model):
+    sampler = subword_sampling.SubwordSampler(model)
+    word = "the" * 700
+    inner = set()
+    for _, found, _, _ in sampler.sample([word] * 40, 1, np.arange(40, dtype=np.uint64)):
+        for ids in found.to_pylist():
+            at = -1  # the space before the word
+            for i in ids:
+                inner |= set(range(at + 1, at + len(sampler.texts[i])))
+                at += len(sampler.texts[i])
+    assert inner >= {p for p in range(1, len(word)) if p % 3}
