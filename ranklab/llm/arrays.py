@@ -30,6 +30,11 @@ def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return up[:size], down[:size]
 
 
+def forget() -> None:
+    """Drop the powers kept between batches; those for one long text can take hundreds of megabytes."""
+    _powers.cache_clear()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """The 64-bit finaliser of splitmix: spreads every input bit over the whole value."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklab.llm import repeats
-from ranklab.llm.frames import ids_and_texts, shuffle_partitions, stored, table, without
+from ranklab.llm.frames import ids_and_texts, shuffle_partitions, stored, table, tidy, without
 
 BUCKET_ROWS = 20_000
 WHITE = b" \t\n\v\f\r"
@@ -93,7 +93,7 @@ def duplicate_groups(documents: DataFrame, bucket_rows: int = BUCKET_ROWS) -> Da
     that repeat a ``doc_id`` count one by one and share its fate.
     """
     docs = ids_and_texts(documents)
-    prints = stored(docs.mapInArrow(_fingerprints, "doc_id long, key long, digest binary"), "fingerprints")
+    prints = stored(docs.mapInArrow(tidy(_fingerprints), "doc_id long, key long, digest binary"), "fingerprints")
     with_id = prints.where("doc_id is not null")
     rows = with_id.count()
     seen = repeats.build(with_id.select("key"), lambda b: b.column("key").to_numpy().view(np.uint64),
@@ -125,9 +125,9 @@ def duplicate_groups(documents: DataFrame, bucket_rows: int = BUCKET_ROWS) -> Da
                 ["bucket", "key", "body", "n", "n_chars", "best_id"])
 
     index = stored(
-        docs.mapInArrow(entries, "bucket int, key long, body binary, n long, n_chars long, best_id long")
+        docs.mapInArrow(tidy(entries), "bucket int, key long, body binary, n long, n_chars long, best_id long")
         .repartition(shuffle_partitions(docs), "bucket").sortWithinPartitions("bucket", "key")
-        .mapInArrow(_chains, "digest binary, keep_id long, group_size long"), "exact_index")
+        .mapInArrow(tidy(_chains), "digest binary, keep_id long, group_size long"), "exact_index")
     joined = prints.join(index, (prints.digest == index.digest) & prints.doc_id.isNotNull(), "left")
     return joined.select(
         "doc_id", prints.digest, F.coalesce("keep_id", "doc_id").alias("keep_id"),

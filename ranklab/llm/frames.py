@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranklab.llm import arrays
 from ranklab.session import materialize
 
 BATCH_ROWS = 2000  # texts can be long, so that Python gets fewer at a time than Spark's default
@@ -52,6 +53,16 @@ def release_memory() -> None:
         trim(0)
 
 
+def tidy(work):
+    """``work`` for ``mapInArrow``, after which the Python worker holds no memory of the task."""
+    def run(batches):
+        yield from work(batches)
+        arrays.forget()
+        release_memory()
+
+    return run
+
+
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """``documents`` less the rows whose ``doc_id`` is in ``dropped``; rows without an id stay."""
     return documents.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti") \

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklab.llm import arrays, repeats
-from ranklab.llm.frames import components, ids_and_texts, shuffle_partitions, stored, table
+from ranklab.llm.frames import components, ids_and_texts, shuffle_partitions, stored, table, tidy
 
 WORDS = 5
 PERCENT = 80
@@ -99,7 +99,7 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(signed, pa.binary())],
                 ["doc_id", "n_shingles", "name", "signature"])
 
-    rows = stored(docs.mapInArrow(sets, "doc_id long, n_shingles long, name binary, signature binary"), "shingle_sets")
+    rows = stored(docs.mapInArrow(tidy(sets), "doc_id long, n_shingles long, name binary, signature binary"), "shingle_sets")
     classes = stored(rows.where("doc_id is not null and name is not null").groupBy("name")
                      .agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "shingle_classes")
 
@@ -112,7 +112,7 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
                     [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column("id").to_numpy(), keys.shape[1]))],
                     ["key", "id"])
 
-    entries = classes.mapInArrow(index, "key long, id long")
+    entries = classes.mapInArrow(tidy(index), "key long, id long")
     lead = entries.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").drop("last")
     # Only entries that some other class shares matter from here on.
     entries = stored(entries.join(lead, "key"), "signature_index")
@@ -150,7 +150,7 @@ def _sets_of(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
                      for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["id", "shingles"])
 
-    made = docs.mapInArrow(make, "id long, shingles binary").dropDuplicates(["id"])
+    made = docs.mapInArrow(tidy(make), "id long, shingles binary").dropDuplicates(["id"])
     return stored(made.join(members, "id", "left_semi"), "near_sets")
 
 
@@ -168,7 +168,7 @@ def _confirmed(pairs: DataFrame, sets_of: DataFrame, percent: int) -> DataFrame:
 
     others = sets_of.select(F.col("id").alias("other"), F.col("shingles").alias("others"))
     return pairs.join(sets_of, "id").join(others, "other").select("id", "other", "shingles", "others") \
-        .mapInArrow(compare, "id long, other long")
+        .mapInArrow(tidy(compare), "id long, other long")
 
 
 def _compared(some: DataFrame, clusters: DataFrame, sets_of: DataFrame, percent: int) -> DataFrame:
@@ -202,7 +202,7 @@ def _compared(some: DataFrame, clusters: DataFrame, sets_of: DataFrame, percent:
 
     # One cluster's pairs of tiles spread over all tasks.
     pairs = pairs.repartition(shuffle_partitions(sets_of), "pivot", "tile_a", "tile_b")
-    return stored(pairs.select("ids_a", "sets_a", "ids_b", "sets_b").mapInArrow(compare, "id long, other long"), "near_compared", batch_rows=4)
+    return stored(pairs.select("ids_a", "sets_a", "ids_b", "sets_b").mapInArrow(tidy(compare), "id long, other long"), "near_compared", batch_rows=4)
 
 
 def _near(some: list[bytes], others: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklab.llm import arrays
-from ranklab.llm.frames import ids_and_texts, table
+from ranklab.llm.frames import ids_and_texts, table, tidy
 
 TRAINING_ROWS = 12_000
 HASH_BITS = 20
@@ -95,7 +95,7 @@ class ToxicityModel:
                     [batch.column("doc_id"), pa.array(model.value._scores(batch.column("text"), dense))],
                     ["doc_id", "score"])
 
-        return ids_and_texts(documents).mapInArrow(run, "doc_id long, score double")
+        return ids_and_texts(documents).mapInArrow(tidy(run), "doc_id long, score double")
 
     def accepted(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns, in one pass."""
@@ -106,7 +106,7 @@ class ToxicityModel:
             for batch in batches:
                 yield batch.filter(pa.array(model.value._scores(batch.column("text"), dense) < threshold))
 
-        return documents.mapInArrow(run, documents.schema)
+        return documents.mapInArrow(tidy(run), documents.schema)
 
 
 def fit(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
@@ -144,8 +144,8 @@ def fit(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_R
         index, weight = _ftrl([examples[doc] for doc in order], bits, epochs)
         yield pa.RecordBatch.from_arrays([pa.array(index, pa.int64()), pa.array(weight)], ["index", "weight"])
 
-    found = rows.mapInArrow(extract, "doc_id long, toxic int, features binary").repartition(1) \
-        .mapInArrow(learn, "index long, weight double").toArrow()
+    found = rows.mapInArrow(tidy(extract), "doc_id long, toxic int, features binary").repartition(1) \
+        .mapInArrow(tidy(learn), "index long, weight double").toArrow()
     return ToxicityModel(found.column("index").to_numpy(), found.column("weight").to_numpy(), bits)
 
 
