@@ -100,7 +100,7 @@ def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int)
     block = F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("ub")
     movie_blocks = movies.join(numbers, "movie_id").groupBy(F.expr(f"m div {MOVIES}").alias("mb")) \
         .agg(F.array_sort(F.collect_list(F.struct("movie_id", "vector"))).alias("movies"))
-    seen = rated.select("user_id", "movie_id").distinct().join(numbers, "movie_id") \
+    seen = rated.select("user_id", "movie_id").distinct().join(users, "user_id", "left_semi").join(numbers, "movie_id") \
         .groupBy(block, F.expr(f"m div {MOVIES}").alias("mb")) \
         .agg(F.collect_list(F.struct("user_id", (F.col("m") % MOVIES).alias("m"))).alias("rated"))
     meetings = users.groupBy(block).agg(F.array_sort(F.collect_list(F.struct("user_id", "vector"))).alias("users")) \
