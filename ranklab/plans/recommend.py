@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ranklab.operators import rating_blocks, splits
-from ranklab.plans.ratings import distinct_ratings
+from ranklab.plans.ratings import distinct_ratings, recency_rank
 from ranklab.session import materialize, work_path
 from ranklab.sources.tables import read_table
 
@@ -88,6 +88,43 @@ def held_out_error(ratings: DataFrame, seed: int = 42) -> DataFrame:
                       F.sqrt(F.avg(F.pow(F.col("rating") - mean, 2))).alias("rmse_of_mean"))
 
 
+def newest_held_out(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(training rows, held-out rows): the newest fifth of each user's rows, rounded down, is held out."""
+    many = ranked.groupBy("user_id").agg(F.count("*").alias("_n"))
+    rows = materialize(ranked.join(many, "user_id").withColumn("held", F.col("recency") <= F.floor(F.col("_n") / 5)).drop("_n"),
+                       ranked.sparkSession, "ratings_by_age")
+    return rows.where("NOT held"), rows.where("held")
+
+
+def backtest(train: DataFrame, held: DataFrame, k: int = BEST) -> DataFrame:
+    """Hits and discounted gain of ``k`` recommendations per user, by the rating model and by popularity.
+
+    Relevant are the movies that a user rated 4 or 5 in ``held`` and not at all in ``train``; users without
+    one are left out.  Both ways see ``train`` only and recommend movies that the user has not rated there.
+    """
+    spark = train.sparkSession
+    new = held.where("rating >= 4").join(train, ["user_id", "movie_id"], "left_anti")
+    relevant = materialize(new.groupBy("user_id").agg(F.array_sort(F.collect_set("movie_id")).alias("relevant")), spark, "relevant_movies")
+    users = relevant.select("user_id")
+    raters = train.groupBy("movie_id").agg(F.array(F.count_distinct("user_id").cast("double")).alias("vector"))
+    ways = {"personal": rating_model(train, users), "popular": (users.withColumn("vector", F.array(F.lit(1.0))), raters)}
+    best = None
+    for name, (people, movies) in ways.items():
+        own = rating_blocks.best_unrated(people, movies, train, k).groupBy("user_id") \
+            .agg(F.array_sort(F.collect_list(F.struct("rank", "movie_id"))).alias("own")) \
+            .select("user_id", F.col("own.movie_id").alias("recommended"))
+        own = relevant.join(own, "user_id", "left").withColumn("model", F.lit(name))
+        best = own if best is None else best.unionByName(own)
+
+    def total(gains):
+        return F.aggregate(gains, F.lit(0.0), lambda a, b: a + b)
+
+    found = total(F.transform("recommended", lambda m, i: F.when(F.array_contains("relevant", m), 1 / F.log2(i + 2.0)).otherwise(0.0)))
+    ideal = total(F.transform(F.sequence(F.lit(1), F.least(F.lit(k), F.size("relevant"))), lambda place: 1 / F.log2(place + 1.0)))
+    return best.withColumn("recommended", F.coalesce("recommended", F.array().cast("array<bigint>"))).select(
+        "model", "user_id", "recommended", "relevant", F.size(F.array_intersect("recommended", "relevant")).alias("hits"), (found / ideal).alias("ndcg"))
+
+
 # ---------------------------------------------------------------- registered jobs
 
 
@@ -105,6 +142,14 @@ def movie_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return rating_blocks.best_unrated(users, movies, ratings, BEST)
 
 
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations tested on each user's newest ratings; the mean gain of both ways is written beside them."""
+    tested = materialize(backtest(*newest_held_out(recency_rank(spark, root))), spark, "recommendation_backtest")
+    tested.groupBy("model").agg(F.avg("ndcg").alias("mean_ndcg"), F.count("*").alias("users")) \
+        .write.json(work_path(spark, "recommendation_gain"))
+    return tested
+
+
 # ------------------------------------------------------- reference SQL (DuckDB dialect)
 
 SIMILAR_MOVIES_SQL = """

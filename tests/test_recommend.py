@@ -1,3 +1,4 @@
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -50,10 +51,33 @@ def test_best_unrated_matches_a_full_sort(spark):
     rated = {(u, m) for u in users for m in rng.sample(sorted(movies), rng.choice([0, 3, 1195]))}
     got = rating_blocks.best_unrated(spark.createDataFrame(list(users.items()), "user_id long, vector array<double>"),
                                      spark.createDataFrame(list(movies.items()), "movie_id long, vector array<double>"),
-                                     spark.createDataFrame(list(rated), "user_id long, movie_id long"), 10)
+                                     spark.createDataFrame([*rated, (-1, 0), (99, 2)], "user_id long, movie_id long"), 10)  # two raters not asked about
     want = set()
     for u, x in users.items():
         free = sorted((-(x[0] + v[1]), m) for m, v in movies.items() if (u, m) not in rated)
         want |= {(u, n + 1, m, -s) for n, (s, m) in enumerate(free[:10])}
     assert {tuple(r) for r in got.collect()} == want
     assert got.where(F.col("rank") > 10).count() == 0
+
+
+def test_backtest_matches_a_direct_version(spark):
+    rng = random.Random(5)
+    rows = {(u, m): (rng.randint(1, 5), rng.randrange(50)) for u in range(30) for m in rng.sample(range(40), rng.randint(2, 30))}  # made-up ratings
+    ranked, train, held = [], {}, {}
+    for u in range(30):
+        own = sorted((-ts, m, r) for (v, m), (r, ts) in rows.items() if v == u)
+        for i, (ts, m, r) in enumerate(own):
+            ranked.append((u, m, r, -ts, i + 1))
+            (held if i < len(own) // 5 else train).setdefault(u, {})[m] = r
+    table = spark.createDataFrame(ranked, "user_id long, movie_id long, rating int, ts long, recency int")
+    got = {(r.model, r.user_id): r for r in recommend.backtest(*recommend.newest_held_out(table)).collect()}
+    relevant = {u: sorted(m for m, r in own.items() if r >= 4) for u, own in held.items()}
+    assert set(got) == {(model, u) for u, own in relevant.items() if own for model in ("personal", "popular")}
+    raters = {m: sum(m in own for own in train.values()) for own in train.values() for m in own}
+    for (model, u), r in got.items():
+        best = sorted((-n, m) for m, n in raters.items() if m not in train[u])[:10]
+        assert model == "personal" or r.recommended == [m for _, m in best]
+        assert len(set(r.recommended)) == len(best) and not set(r.recommended) & set(train[u]) and r.relevant == relevant[u]
+        gains = [1 / math.log2(i + 2) for i, m in enumerate(r.recommended) if m in relevant[u]]
+        assert r.hits == len(gains)
+        assert abs(r.ndcg - sum(gains) / sum(1 / math.log2(i + 2) for i in range(min(10, len(relevant[u]))))) < 1e-9
