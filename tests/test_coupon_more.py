@@ -50,3 +50,10 @@ def test_logistic_quality(spark, mid_root):
 def test_save_and_reload_matches(spark, small_root):
     out = coupon_models.save_and_reload(spark, small_root)
     assert out.count() > 0
+
+
+def test_differing_rows_counts_copies_and_nulls(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, 3.0), (4, 4.0)], "k int, v double")
+    b = spark.createDataFrame([(1, None), (2, 3.0), (5, 4.0), (4, 4.0)], "k int, v double")
+    assert {(r.k, r._more) for r in coupon_models.differing_rows(a, b).collect()} == {(1, 1), (5, -1)}
+    assert coupon_models.differing_rows(a, a).count() == 0
