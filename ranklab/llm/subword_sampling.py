@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranklab.llm import arrays
-from ranklab.llm.frames import table
+from ranklab.llm.frames import table, tidy
 
 SAMPLES = 3
-TEXT_CHARS = 1 << 18  # texts are searched together up to about this size
+TEXT_CHARS = 1 << 17  # texts are searched together up to about this size
+DECODED_ROWS = 500  # lists of ids that are decoded together
 SPACE, LITERAL_SPACE = ord("▁"), 0xD800  # the second stands for a SPACE sign of the text itself; no text can hold it
 CODE_BITS = 21
 LEAST = 1e-17  # what is left of a chance that rounds to one
@@ -130,20 +131,45 @@ class Lattice:
         return chosen
 
 
-class SubwordSampler:
-    """The pieces of a SentencePiece model, weighted by Zipf's law where scores are merge ranks."""
+class SubwordDecoder:
+    """The texts that the pieces of a SentencePiece model stand for."""
 
     def __init__(self, model: bytes):
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._read(sentencepiece.SentencePieceProcessor(model_proto=model))
+
+    def _read(self, pieces: sentencepiece.SentencePieceProcessor) -> None:
         size = pieces.get_piece_size()
-        scores = np.maximum([pieces.get_score(i) for i in range(size)], -1e6)
-        self.weight = -np.log((1 - scores) * (math.log(size) + 0.58)) if scores.min() < -1000 else scores
         self.texts = {i: pieces.id_to_piece(i) for i in range(size) if not (
             pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i))}
         self.bytes = [pieces.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         spelled = {i: t.replace(chr(SPACE), " ").encode() for i, t in self.texts.items()}
         spelled |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
         self.spelled = pa.array([spelled.get(i, b"") for i in range(size)], pa.binary())  # control pieces have no text
+
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The text that each list of ids stands for."""
+        first, last = ids.offsets[0].as_py(), ids.offsets[-1].as_py()  # a slice shares the values of the whole
+        pieces = pa.ListArray.from_arrays(pc.subtract(ids.offsets, first), self.spelled.take(ids.values.slice(first, last - first)))
+        joined = pc.if_else(ids.is_valid(), pc.binary_join(pieces, b""), None)
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that make no character
+            texts = pa.array([None if x is None else x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(texts, 1)
+
+    def decode(self, ids: list[int]) -> str:
+        """The text that ``ids`` stand for."""
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
+
+
+class SubwordSampler(SubwordDecoder):
+    """The pieces of a SentencePiece model, weighted by Zipf's law where scores are merge ranks."""
+
+    def _read(self, pieces: sentencepiece.SentencePieceProcessor) -> None:
+        super()._read(pieces)
+        size = pieces.get_piece_size()
+        scores = np.maximum([pieces.get_score(i) for i in range(size)], -1e6)
+        self.weight = -np.log((1 - scores) * (math.log(size) + 0.58)) if scores.min() < -1000 else scores
         # A tree of the pieces' beginnings: a node and the next character lead to a node.
         steps: dict[int, int] = {}
         ends = {}
@@ -244,34 +270,22 @@ class SubwordSampler:
             yield np.flatnonzero(live), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(ids)), \
                 total[live], -np.expm1(-np.exp(np.minimum(total[live] - limit[live], 50)))
 
-    def decode_all(self, ids: pa.ListArray) -> pa.Array:
-        """The text that each list of ids stands for."""
-        pieces = pa.ListArray.from_arrays(ids.offsets, self.spelled.take(ids.values))
-        joined = pc.if_else(ids.is_valid(), pc.binary_join(pieces, b""), None)
-        try:
-            texts = joined.cast(pa.string())
-        except pa.ArrowInvalid:  # bytes that make no character
-            texts = pa.array([None if x is None else x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
-        return pc.utf8_slice_codeunits(texts, 1)
-
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``ids`` stand for."""
-        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
-
 
 def _below(best: np.ndarray, noise: np.ndarray) -> np.ndarray:
     """Gumbel values moved below ``best``: -log(exp(-best) + exp(-noise))."""
     return -np.logaddexp(-best, -noise)
 
 
-_ready: dict[int, SubwordSampler] = {}
+_ready: dict[int, SubwordDecoder] = {}
 
 
-def _sampler(model: bytes) -> SubwordSampler:
-    if hash(model) not in _ready:
+def _of(kind: type, model: bytes):
+    """One object a worker process, kept between tasks; a sampler decodes too."""
+    key = hash(model)
+    if not isinstance(_ready.get(key), kind):
         _ready.clear()
-        _ready[hash(model)] = SubwordSampler(model)
-    return _ready[hash(model)]
+        _ready[key] = kind(model)
+    return _ready[key]
 
 
 def sampled_segmentations(rows: DataFrame, keys: list[str], model: bytes, samples: int = SAMPLES, seed: int = 42) -> DataFrame:
@@ -288,7 +302,7 @@ def sampled_segmentations(rows: DataFrame, keys: list[str], model: bytes, sample
         schema = schema.add(name, kind)
 
     def run(batches):
-        sampler = _sampler(shared.value)
+        sampler = _of(SubwordSampler, shared.value)
         for batch in batches:
             own = zip(*(batch.column(k).to_pylist() for k in keys), strict=True)
             seeds = np.array([xxhash.xxh3_64_intdigest(f"{seed}:{k}") for k in own], np.uint64)
@@ -300,7 +314,7 @@ def sampled_segmentations(rows: DataFrame, keys: list[str], model: bytes, sample
                         [*part.select(keys).take(pa.array(at)).columns, pa.array(np.full(len(at), n), pa.int32()), ids,
                          pa.array(chance), pa.array(inclusion)], [*keys, "sample", "ids", "log_probability", "inclusion"])
 
-    return few.mapInArrow(run, schema)
+    return few.mapInArrow(tidy(run), schema)
 
 
 def decoded_texts(rows: DataFrame, model: bytes) -> DataFrame:
@@ -309,11 +323,13 @@ def decoded_texts(rows: DataFrame, model: bytes) -> DataFrame:
     schema = T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())])
 
     def run(batches):
-        sampler = _sampler(shared.value)
+        decoder = _of(SubwordDecoder, shared.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, sampler.decode_all(batch.column("ids"))], schema.names)
+            for at in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, decoder.decode_all(part.column("ids"))], schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(tidy(run), schema)
 
 
 def sampled_documents(spark: SparkSession, root: str) -> DataFrame:

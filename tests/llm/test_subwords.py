@@ -4,8 +4,10 @@ import math
 import os
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ranklab.llm import subword_sampling
@@ -91,3 +93,13 @@ def test_pieces_can_lie_anywhere_in_a_very_long_word(model):
                 inner |= set(range(at + 1, at + len(sampler.texts[i])))
                 at += len(sampler.texts[i])
     assert inner >= {p for p in range(1, len(word)) if p % 3}
+
+
+def test_a_slice_decodes_only_its_own_ids(model):
+    decoder = subword_sampling.SubwordDecoder(model)
+    ids = pa.array([[decoder.bytes[ord(" ")], decoder.bytes[b]] for b in b"abcdef"], pa.list_(pa.int32()))
+    taken = []
+    spelled = decoder.spelled
+    decoder.spelled = SimpleNamespace(take=lambda x: taken.append(len(x)) or spelled.take(x))
+    assert decoder.decode_all(ids.slice(2, 3)).to_pylist() == ["c", "d", "e"]
+    assert taken == [6]
