@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklab.llm import repeats
-from ranklab.llm.frames import ids_and_texts, shuffle_partitions, stored, table, tidy, without
+from ranklab.llm.frames import ids_and_texts, shared_ids, shuffle_partitions, stored, table, tidy, without
 
 BUCKET_ROWS = 20_000
 WHITE = b" \t\n\v\f\r"
@@ -148,7 +148,7 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
     """
     groups = stored(duplicate_groups(documents).select("doc_id", "kept"), "kept_documents")
     kept = without(documents, groups.where(~F.col("kept")))
-    twice = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    twice = shared_ids(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1"), "repeated_ids")
     body = next(n for n in (f"body{i}" for i in range(len(documents.columns) + 1)) if n not in documents.columns)
     once = kept.join(twice, "doc_id", "left_semi").withColumn(body, F.regexp_replace("text", r"[\x20\x09-\x0D]", "")) \
         .dropDuplicates(["doc_id", body]).select(documents.columns)

@@ -12,6 +12,7 @@ from ranklab.llm import arrays
 from ranklab.session import materialize
 
 BATCH_ROWS = 2000  # texts can be long, so that Python gets fewer at a time than Spark's default
+SHARED_IDS = 1 << 21  # ids that every task may hold, some 100 MB with their index
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,10 +64,19 @@ def tidy(work):
     return run
 
 
+def shared_ids(rows: DataFrame, name: str) -> DataFrame:
+    """The different ``doc_id`` of ``rows``, stored, and sent to every task when joined.
+
+    So the texts that they are joined with stay where they are.  Only more than ``SHARED_IDS`` ids
+    are left to Spark's choice of join.
+    """
+    ids = stored(rows.select("doc_id").where("doc_id is not null").distinct(), name)
+    return F.broadcast(ids) if ids.count() <= SHARED_IDS else ids
+
+
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """``documents`` less the rows whose ``doc_id`` is in ``dropped``; rows without an id stay."""
-    return documents.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(documents.columns)
+    return documents.join(shared_ids(dropped, "dropped_ids"), "doc_id", "left_anti").select(documents.columns)
 
 
 def components(edges: DataFrame, a: str = "a", b: str = "b", name: str = "components") -> DataFrame:

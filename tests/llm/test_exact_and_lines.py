@@ -66,3 +66,17 @@ def test_filter_finds_every_repeat_and_few_others(spark):
     seen = repeats.build(df, lambda b: b.column("key").to_numpy().view(np.uint64), repeats.filter_bits(len(values)))
     found = seen.repeated(values.view(np.uint64))
     assert found[:500].all() and found[500:].mean() < 0.02
+
+
+def test_texts_stay_where_they_are_when_copies_are_dropped(spark):
+    docs = frame(spark, [(1, "same"), (2, "same "), (3, "other"), (3, "third"), (3, "third"), (None, "same")])
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        kept = exact_dedup.distinct_documents(docs)
+        plan = kept._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+        assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "same"), (2, "same "), (3, "other"), (3, "third")]
+    finally:
+        spark.conf.set(setting, before)
