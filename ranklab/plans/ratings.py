@@ -9,14 +9,11 @@ ratings fact table.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import FMRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranklab.functions import arrays as A
-from ranklab.operators import embeddings, splits
+from ranklab.operators import embeddings, rating_factors, splits
 from ranklab.operators.ordering import running_totals
 from ranklab.session import materialize, work_path
 from ranklab.sources.tables import read_table
@@ -27,7 +24,7 @@ TITLE_LENGTH = 15
 # Age bracket codes of the rating users, in ascending order; the rank is the model input.
 AGE_CODES = [1, 18, 25, 35, 45, 50, 56]
 SPLIT_SEED = 42
-FACTORS = 10
+FACTORS, PENALTY = 10, 0.001
 
 
 def strip_title_year(title: F.Column) -> F.Column:
@@ -167,32 +164,29 @@ def fm_rating_regression(spark: SparkSession, root: str) -> DataFrame:
     """
     split = splits.random_split(distinct_ratings(spark, root), ["user_id", "movie_id", "ts"],
                                 0.1, SPLIT_SEED)
-    split = materialize(split.withColumns({"user_key": F.col("user_id").cast("string"),
-                                           "movie_key": F.col("movie_id").cast("string"),
-                                           "label": F.col("rating").cast("double")}),
-                        spark, "fm_rating_split")
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCols=["user_key", "movie_key"], outputCols=["u_idx", "m_idx"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["u_idx", "m_idx"], outputCols=["u_vec", "m_vec"], dropLast=True),
-        VectorAssembler(inputCols=["u_vec", "m_vec"], outputCol="features"),
-        FMRegressor(featuresCol="features", labelCol="label", factorSize=FACTORS,
-                    regParam=0.001, stepSize=0.5, maxIter=100, seed=7, solver="gd"),
-    ])
-    model = pipeline.fit(split.where(F.col("split") == "train"))
+    split = materialize(split, spark, "fm_rating_split")
+    mean, users, movies = rating_factors.fit(split.where(F.col("split") == "train"), FACTORS, PENALTY)
+    users, movies = (materialize(t, spark, "rating_weights") for t in (users, movies))
     out = work_path(spark, "fm_rating_regression")
-    indexer, fm = model.stages[0], model.stages[-1]
-    names = [f"user_{x}" for x in indexer.labelsArray[0]] + \
-        [f"movie_{x}" for x in indexer.labelsArray[1]]
-    factors = fm.factors.toArray()
-    spark.createDataFrame([(n, "\t".join(f"{v:.6f}" for v in factors[i]))
-                           for i, n in enumerate(names)], "feature string, factors string") \
-        .select(F.concat_ws("\t", "feature", "factors")).write.mode("overwrite").text(
-        f"{out}/factors")
-    scored = model.transform(split.where(F.col("split") == "test"))
-    scored.agg(F.avg(F.pow(F.col("prediction") - F.col("label"), 2)).alias("mse")) \
+
+    def lines(table: DataFrame, kind: str) -> DataFrame:
+        name = F.concat(F.lit(f"{kind}_"), F.coalesce(F.col(f"{kind}_id").cast("string"), F.lit("")))
+        return table.select(F.concat_ws("\t", name, F.transform(F.slice("weights", 2, FACTORS), lambda v: F.format_string("%.6f", v))))
+
+    lines(users, "user").unionByName(lines(movies, "movie").toDF(*lines(users, "user").columns)).write.mode("overwrite").text(f"{out}/factors")
+    # A user or movie that no training row has counts nothing.
+    test = split.where(F.col("split") == "test")
+    for table, key in ((users, "user_id"), (movies, "movie_id")):
+        table = table.select(F.col(key).alias("_key"), F.col("weights").alias(f"_{key}"))
+        test = test.join(table, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    u, m = F.col("_user_id"), F.col("_movie_id")
+    pairs = A.dot(F.slice(u, 2, FACTORS), F.slice(m, 2, FACTORS))
+    scored = materialize(test.select("user_id", "movie_id", "ts", "rating", (
+        F.lit(mean) + F.coalesce(F.get(u, F.lit(0)), F.lit(0.0)) + F.coalesce(F.get(m, F.lit(0)), F.lit(0.0))
+        + F.coalesce(pairs, F.lit(0.0))).alias("prediction")), spark, "fm_rating_predictions")
+    scored.agg(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)).alias("mse")) \
         .withColumn("rmse", F.sqrt("mse")).write.mode("overwrite").json(f"{out}/report")
-    return scored.select("user_id", "movie_id", "ts", "rating", "prediction")
+    return scored
 
 
 def genre_vectors(spark: SparkSession, root: str, vocab: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ranklab.operators import rating_factors
 from ranklab.plans import ratings
 from tests.oracle import assert_matches
 
@@ -60,3 +62,18 @@ def test_pool_embeddings(spark, small_root):
     rows = ratings.pool_embeddings(spark, small_root).collect()
     with_vec = [r for r in rows if r.sum_vector is not None]
     assert with_vec and all(len(r.mean_vector) == 64 for r in with_vec)
+
+
+def test_factors_express_tastes_and_minimise_the_penalised_error(spark):
+    """Made-up ratings: each half of the users likes the movies that the other half dislikes."""
+    rows = [(u if u else None, m, 4 if u % 2 == m % 2 else 2) for u in range(30) for m in range(12) if (u + m) % 5]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int").repartition(3)
+    penalty = 0.002
+    mean, users, movies = rating_factors.fit(df, 2, penalty, rounds=30)
+    u, m = ({r[0]: np.array(r.weights) for r in t.collect()} for t in (users, movies))
+    assert len(u) == 30 and len(m) == 12 and mean == pytest.approx(sum(r[2] for r in rows) / len(rows))
+    error = {(a, b): mean + u[a][0] + m[b][0] + u[a][1:] @ m[b][1:] - r for a, b, r in rows}
+    assert max(map(abs, error.values())) < 0.3
+    for a in u:
+        slope = sum(e * np.append(1, m[b][1:]) for (c, b), e in error.items() if c == a) + penalty * len(rows) / 2 * u[a]
+        assert np.allclose(slope, 0, atol=1e-9)
