@@ -1,8 +1,7 @@
 """Model selection on the happiness survey: a boosted-tree parameter sweep on one
 fixed split, and a linear stack over out-of-fold boosted and linear predictions.
 
-Every fit is an MLlib estimator over the assembled feature vector.  Settings
-and folds are independent Spark jobs, so they are submitted from a small
+Settings and folds are independent Spark jobs, so they are submitted from a small
 thread pool (as MLlib's own tuning does with ``parallelism``) and share one
 cached training table.
 """
@@ -16,9 +15,9 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklab.operators import models, splits
+from ranklab.operators import boosting, models, splits
 from ranklab.plans.survey import (CODED_COLUMNS, DERIVED_COLUMNS, SPLIT_SEED, _features,
-                                  labelled_split)
+                                  boosted_settings, labelled_split)
 from ranklab.session import materialize
 from ranklab.sources.tables import read_table
 
@@ -102,19 +101,15 @@ def stack_models(spark: SparkSession, root: str) -> DataFrame:
     rows = coded_inputs(spark, root).where(F.col("happiness").isNotNull()).withColumn(
         "fold", F.floor(splits.seeded_uniform(SPLIT_SEED, "id") * STACK_FOLDS).cast("int"))
     data = _assembled(materialize(rows, spark, "survey_stack_rows"), cols).persist()
-    boosted = GBTRegressor(labelCol="happiness", featuresCol=models.FEATURES,
-                           maxIter=STACK_TREES, maxDepth=STACK_DEPTH, stepSize=0.1,
-                           minInstancesPerNode=3, subsamplingRate=0.6,
-                           featureSubsetStrategy="0.6", seed=SPLIT_SEED, maxBins=64,
-                           predictionCol="boosted")
+    settings = boosted_settings(STACK_DEPTH, rate=0.1, trees=STACK_TREES, seed=SPLIT_SEED)
     linear = LinearRegression(labelCol="happiness", featuresCol=models.FEATURES, regParam=0.0,
                               solver="normal", predictionCol="linear")
 
     def fold(k: int) -> DataFrame:
         train, held = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
-        b, lin = boosted.fit(train), linear.fit(train)
-        return materialize(lin.transform(b.transform(held)).select(
-            "id", "happiness", "boosted", "linear"), spark, "survey_stack_fold")
+        boosted, lin = boosting.fit(train, cols, "happiness", settings), linear.fit(train)
+        return materialize(lin.transform(held).select(
+            "id", "happiness", boosted.prediction().alias("boosted"), "linear"), spark, "survey_stack_fold")
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         parts = list(pool.map(fold, range(STACK_FOLDS)))
